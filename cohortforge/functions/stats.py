@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORKING_SCALE = 10
+"""Statistics are first fixed to this many decimal places, which absorbs the
+last-bit noise of floating-point sums before the half-away-from-zero rounding."""
+
 
 def rounded(col: Column, places: int) -> Column:
-    """Round half away from zero on the value's shortest decimal form."""
-    return F.round(col.cast("double"), places)
+    """Round half away from zero to ``places`` as an exact decimal."""
+    return F.round(col.cast(f"decimal(38,{WORKING_SCALE})"), places)
 
 
 def decimal_text(col: Column, places: int) -> Column:
     """Round to ``places`` and print the shortest decimal with at least one place.
 
-    ``1965.0``, ``12.91``, ``13.5``; null stays null. Large values are printed
-    in plain notation, never with an exponent.
+    ``1965.0``, ``12.91``, ``13.5``; null stays null. Values are printed in
+    plain notation, never with an exponent.
     """
-    fixed = F.format_string(f"%.{places}f", rounded(col, places))
-    text = F.regexp_replace(fixed, r"(\.\d+?)0+$", "$1")
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(text)
+    return F.regexp_replace(rounded(col, places).cast("string"), r"(\.\d+?)0+$", "$1")
 
 
 def percent_of(count: Column, total: Column, places: int = 1) -> Column:

@@ -1,0 +1,74 @@
+-- The sampled raw matrix with gender and age appended, ages of at least 0.
+WITH sampled AS (
+    SELECT subject_id
+    FROM patients
+    ORDER BY md5('42:' || CAST(subject_id AS VARCHAR)), subject_id
+    LIMIT 10000
+),
+cohort AS (
+    SELECT subject_id, hadm_id AS index_visit_id, admittime AS index_date
+    FROM (
+        SELECT a.subject_id, a.hadm_id, a.admittime,
+               ROW_NUMBER() OVER (PARTITION BY a.subject_id ORDER BY a.admittime DESC, a.hadm_id DESC) AS rn
+        FROM admissions AS a
+        WHERE a.subject_id IN (SELECT subject_id FROM sampled)
+    ) AS ranked
+    WHERE rn = 1
+),
+codes AS (
+    SELECT icd_code, icd_version
+    FROM d_icd_diagnoses
+    WHERE position('atrial fibrillation' IN LOWER(long_title)) > 0
+),
+positives AS (
+    SELECT DISTINCT d.subject_id
+    FROM diagnoses_icd AS d
+    JOIN codes AS k ON k.icd_code = d.icd_code AND k.icd_version = d.icd_version
+    JOIN cohort AS ci ON ci.subject_id = d.subject_id
+    JOIN admissions AS a ON a.hadm_id = d.hadm_id AND a.admittime <= ci.index_date
+),
+labels AS (
+    SELECT ci.subject_id, CASE WHEN p.subject_id IS NOT NULL THEN 1 ELSE 0 END AS target_ecg_afib
+    FROM cohort AS ci
+    LEFT JOIN positives AS p ON p.subject_id = ci.subject_id
+),
+panel(itemid, feature_name) AS (
+    VALUES (51301, 'White Blood Cells'), (51277, 'RDW'), (51249, 'MCHC'), (51006, 'Urea Nitrogen')
+),
+events AS (
+    SELECT DISTINCT le.labevent_id, le.subject_id, p.feature_name, le.charttime, le.valuenum
+    FROM labevents AS le
+    JOIN panel AS p ON p.itemid = le.itemid
+    JOIN cohort AS ci ON ci.subject_id = le.subject_id
+    WHERE le.valuenum IS NOT NULL
+      AND le.charttime <= ci.index_date
+      AND le.charttime >= ci.index_date - INTERVAL 180 DAY
+),
+tall AS (
+    SELECT subject_id, feature_name, valuenum AS feature_value
+    FROM (
+        SELECT e.*, ROW_NUMBER() OVER (
+            PARTITION BY e.subject_id, e.feature_name ORDER BY e.charttime DESC, e.valuenum DESC
+        ) AS rn
+        FROM events AS e
+    ) AS ranked
+    WHERE rn = 1
+),
+matrix AS (
+    SELECT ci.subject_id, ci.index_date, COALESCE(l.target_ecg_afib, 0) AS target_ecg_afib,
+           MAX(CASE WHEN t.feature_name = 'MCHC' THEN t.feature_value END) AS "MCHC",
+           MAX(CASE WHEN t.feature_name = 'RDW' THEN t.feature_value END) AS "RDW",
+           MAX(CASE WHEN t.feature_name = 'Urea Nitrogen' THEN t.feature_value END) AS "Urea Nitrogen",
+           MAX(CASE WHEN t.feature_name = 'White Blood Cells' THEN t.feature_value END) AS "White Blood Cells"
+    FROM cohort AS ci
+    LEFT JOIN labels AS l ON l.subject_id = ci.subject_id
+    LEFT JOIN tall AS t ON t.subject_id = ci.subject_id
+    GROUP BY ci.subject_id, ci.index_date, l.target_ecg_afib
+),
+filtered AS (
+    SELECT m.*, p.gender, p.anchor_age AS age
+    FROM matrix AS m
+    JOIN patients AS p ON p.subject_id = m.subject_id
+    WHERE p.anchor_age >= 0
+)
+SELECT subject_id, index_date, target_ecg_afib, "MCHC", "RDW", "Urea Nitrogen", "White Blood Cells", gender, age FROM filtered

@@ -1,0 +1,21 @@
+-- Latest numeric result per admitted patient and lab item in the 180 days up to the index time.
+WITH cohort AS (
+    SELECT subject_id, hadm_id AS index_visit_id, admittime AS index_date
+    FROM (
+        SELECT a.subject_id, a.hadm_id, a.admittime,
+               ROW_NUMBER() OVER (PARTITION BY a.subject_id ORDER BY a.admittime DESC, a.hadm_id DESC) AS rn
+        FROM admissions AS a
+        WHERE a.subject_id IN (SELECT subject_id FROM patients)
+    ) AS ranked
+    WHERE rn = 1
+),
+ranked AS (
+    SELECT le.subject_id, le.itemid, le.charttime, le.valuenum,
+           ROW_NUMBER() OVER (PARTITION BY le.subject_id, le.itemid ORDER BY le.charttime DESC, le.valuenum DESC) AS rn
+    FROM labevents AS le
+    JOIN cohort AS ci ON ci.subject_id = le.subject_id
+    WHERE le.valuenum IS NOT NULL
+      AND le.charttime <= ci.index_date
+      AND le.charttime >= ci.index_date - INTERVAL 180 DAY
+)
+SELECT subject_id, itemid, charttime, valuenum AS feature_value FROM ranked WHERE rn = 1

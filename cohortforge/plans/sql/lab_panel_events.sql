@@ -1,0 +1,30 @@
+-- Numeric panel lab results of sampled cohort members in the 180-day lookback, each event once.
+WITH sampled AS (
+    SELECT subject_id
+    FROM patients
+    ORDER BY md5('42:' || CAST(subject_id AS VARCHAR)), subject_id
+    LIMIT 10000
+),
+cohort AS (
+    SELECT subject_id, hadm_id AS index_visit_id, admittime AS index_date
+    FROM (
+        SELECT a.subject_id, a.hadm_id, a.admittime,
+               ROW_NUMBER() OVER (PARTITION BY a.subject_id ORDER BY a.admittime DESC, a.hadm_id DESC) AS rn
+        FROM admissions AS a
+        WHERE a.subject_id IN (SELECT subject_id FROM sampled)
+    ) AS ranked
+    WHERE rn = 1
+),
+panel(itemid, feature_name) AS (
+    VALUES (51301, 'White Blood Cells'), (51277, 'RDW'), (51249, 'MCHC'), (51006, 'Urea Nitrogen')
+),
+events AS (
+    SELECT DISTINCT le.labevent_id, le.subject_id, p.feature_name, le.charttime, le.valuenum
+    FROM labevents AS le
+    JOIN panel AS p ON p.itemid = le.itemid
+    JOIN cohort AS ci ON ci.subject_id = le.subject_id
+    WHERE le.valuenum IS NOT NULL
+      AND le.charttime <= ci.index_date
+      AND le.charttime >= ci.index_date - INTERVAL 180 DAY
+)
+SELECT labevent_id, subject_id, feature_name, charttime, valuenum FROM events
