@@ -68,6 +68,48 @@ def top_features_by_persons(tall: DataFrame, k: int = 100) -> list[str]:
     return [r[0] for r in ranked.orderBy(F.desc("_persons"), F.asc("feature_name")).limit(k).collect()]
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def feature_map(tall: DataFrame, names: list[str], key: str = "subject_id") -> DataFrame:
+    """Per ``key``, a map from slot (position in ``names``) to the largest value of that feature.
+
+    Values are reduced to one per (key, slot) before they are gathered, so a
+    map never holds more entries than the checked feature list. The slot
+    lookup is as long as that list, so it is broadcast.
+    """
+    spark = tall.sparkSession
+    slots = spark.createDataFrame(list(enumerate(names)), "_slot int, feature_name string")
+    per_slot = (
+        tall.select(key, "feature_name", "feature_value")
+        .join(F.broadcast(slots), "feature_name")
+        .groupBy(key, "_slot")
+        .agg(F.max("feature_value").alias("_v"))
+    )
+    return per_slot.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
+
+
+def expand_map(df: DataFrame, keep: list[str], labels: list[str], map_col: str = "_m") -> DataFrame:
+    """``keep`` columns followed by one double column per slot, named by ``labels``.
+
+    Each row's map is first laid out once as a dense array (one lookup per
+    slot), so the projection as wide as the feature list only indexes an
+    array.
+    """
+    if not labels:
+        return df.select(*[F.col(quoted(c)) for c in keep])
+    n = len(labels)
+    dense = df.select(
+        *[F.col(quoted(c)) for c in keep],
+        F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.try_element_at(F.col(map_col), i)).alias("_dense"),
+    )
+    exprs = [quoted(c) for c in keep]
+    exprs += [f"CAST(_dense[{i}] AS DOUBLE) AS {quoted(label)}" for i, label in enumerate(labels)]
+    return dense.selectExpr(*exprs)
+
+
 def pivot_features(
     tall: DataFrame,
     names: list[str],
@@ -78,19 +120,7 @@ def pivot_features(
 
     Columns follow ``names`` in order and are called ``labels`` (default: the
     names). A listed name nobody has gives an all-null column; absence is
-    never 0. The slot lookup is as long as the checked feature list, so it is
-    broadcast.
+    never 0.
     """
     labels = labels or list(names)
-    if not names:
-        return tall.select(key).distinct()
-    spark = tall.sparkSession
-    slots = spark.createDataFrame(list(enumerate(names)), "_slot int, feature_name string")
-    wide = (
-        tall.select(key, "feature_name", "feature_value")
-        .join(F.broadcast(slots), "feature_name")
-        .groupBy(key)
-        .pivot("_slot", list(range(len(names))))
-        .agg(F.max("feature_value"))
-    )
-    return wide.toDF(key, *labels)
+    return expand_map(feature_map(tall, names, key), [key], labels)

@@ -110,8 +110,8 @@ class OmopCohort:
         """The wide matrix with one column per feature name found in the tall table."""
         tall = self.tall_features()
         names = pivot_ops.discover_feature_names(tall, max_columns)
-        wide = pivot_ops.pivot_features(tall, names, pivot_ops.column_labels(names))
-        return self._workspace().write(self._assemble(wide), "omop_feature_matrix")
+        matrix = self._assemble(tall, names, pivot_ops.column_labels(names))
+        return self._workspace().write(matrix, "omop_feature_matrix")
 
     def stage_selected_matrix(
         self, names: list[str] | None = None, k: int = 100, max_columns: int = pivot_ops.DEFAULT_MAX_COLUMNS
@@ -121,14 +121,21 @@ class OmopCohort:
         if names is None:
             names = pivot_ops.top_features_by_persons(tall, k)
         pivot_ops.check_width(names, max_columns)
-        wide = pivot_ops.pivot_features(tall, names)
-        return self._workspace().write(self._assemble(wide), "omop_feature_matrix_selected")
-
-    def _assemble(self, wide: DataFrame) -> DataFrame:
-        feature_cols = [c for c in wide.columns if c != "subject_id"]
-        wide = wide.withColumnRenamed("subject_id", "person_id")
-        joined = self.matrix_head().join(wide, "person_id", "left")
-        return joined.select(*[F.col(f"`{c}`") for c in MATRIX_HEAD + feature_cols])
+        matrix = self._assemble(tall, names, list(names))
+        return self._workspace().write(matrix, "omop_feature_matrix_selected")
+
+    def _assemble(self, tall: DataFrame, names: list[str], labels: list[str]) -> DataFrame:
+        """The five head columns, then one column per feature, for every person of the head.
+
+        The narrow rows (head plus one feature map per person) are spread over
+        every core before the expansion: writing thousands of columns is
+        CPU-bound per column, and adaptive execution would otherwise pack the
+        small narrow input into a single task.
+        """
+        per_person = pivot_ops.feature_map(tall, names).withColumnRenamed("subject_id", "person_id")
+        joined = self.matrix_head().join(per_person, "person_id", "left")
+        spread = joined.repartition(tall.sparkSession.sparkContext.defaultParallelism, "person_id")
+        return pivot_ops.expand_map(spread, MATRIX_HEAD, labels)
 
     def matrix(self) -> DataFrame:
         return self._workspace().read("omop_feature_matrix")
@@ -239,10 +246,16 @@ def omop_feature_matrix_selected(
 
 
 def case_reconciliation(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
-    """Case counts at the index, label and matrix stages, in one row."""
+    """Case counts at the index, label and matrix stages, in one row.
+
+    Matrix rows are exactly the rows of its head (person joined to the
+    index), so the matrix count reads the head and never builds the feature
+    columns.
+    """
     c = _cohort(spark, source_dir, root, "case-reconciliation")
-    matrix = c.run()
-    return profile_ops.case_counts(c.patient_index(), c.target_labels(), matrix)
+    c.stage_patient_index()
+    c.stage_target_labels()
+    return profile_ops.case_counts(c.patient_index(), c.target_labels(), c.matrix_head())
 
 
 def standard_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,10 +264,16 @@ def standard_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def omop_cohort_profile(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
-    """Summary of the coded-event matrix with concept ids for categories."""
+    """Summary of the coded-event matrix with concept ids for categories.
+
+    The profile reads birth year, gender and label only: the matrix head,
+    which has the matrix's rows without its feature columns.
+    """
     tables = Tables(spark, source_dir)
     c = OmopCohort(tables, Workspace.fresh(spark, "omop-profile"), root)
-    return omop_profile(c.run(), tables["concept"], root)
+    c.stage_patient_index()
+    c.stage_target_labels()
+    return omop_profile(c.matrix_head(), tables["concept"], root)
 
 
 def measurements_near_first_visit(spark: SparkSession, source_dir: str, days: int = 2) -> DataFrame:
