@@ -315,3 +315,15 @@ def concept_ancestor_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     ca = Tables(spark, source_dir)["concept_ancestor"]
     ws = Workspace.fresh(spark, "closure")
     return hierarchy.closure_from_links(hierarchy.direct_links(ca), hierarchy.self_links(ca), ws)
+
+
+def risk_set_control_sampling(
+    spark: SparkSession, source_dir: str, root: int = AFIB_ROOT, k: int = 4, seed: int = 42
+) -> DataFrame:
+    """Up to ``k`` controls per case, drawn from the persons at risk on the case's index date."""
+    from ..operators import riskset
+
+    c = _cohort(spark, source_dir, root, "risk-set")
+    index = c.stage_patient_index()
+    cases = index.filter(F.col("is_target") == 1).select("person_id", "index_date")
+    return riskset.risk_set_controls(c.t["person"], c.t["visit_occurrence"], cases, c.ws.sub("risk_set"), k, seed)
