@@ -2,7 +2,7 @@
 
 The tall table stays the primary product: it scales with the data, while the
 wide matrix is bounded by the number of feature columns. Column discovery
-brings only feature names to the driver, and never more than the allowed
+brings only feature names to the Spark driver, and never more than the allowed
 width plus one, so an oversized pivot fails with a clear error instead of
 truncating. Names are pivoted through integer slots and renamed afterwards,
 which keeps names that differ only in case, or that contain dots, apart.
