@@ -35,6 +35,11 @@ def case_index(events: DataFrame) -> DataFrame:
     )
 
 
+def non_cases(person: DataFrame, cases: DataFrame) -> DataFrame:
+    """Persons who are not cases, as an anti-join (a null case id cannot empty the result)."""
+    return person.select("person_id").join(cases.select("person_id"), "person_id", "left_anti")
+
+
 def control_index(person: DataFrame, visit_occurrence: DataFrame, cases: DataFrame) -> DataFrame:
     """Latest visit date of every person who is not a case, flagged ``is_target = 0``.
 
@@ -42,8 +47,7 @@ def control_index(person: DataFrame, visit_occurrence: DataFrame, cases: DataFra
     one row per person before the join.
     """
     last_visit = visit_occurrence.groupBy("person_id").agg(F.max("visit_start_date").alias("index_date"))
-    non_cases = person.select("person_id").join(cases.select("person_id"), "person_id", "left_anti")
-    return non_cases.join(last_visit, "person_id", "left").select(
+    return non_cases(person, cases).join(last_visit, "person_id", "left").select(
         "person_id", "index_date", F.lit(0).alias("is_target")
     )
 

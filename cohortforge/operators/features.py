@@ -28,8 +28,40 @@ LAB_PANEL = {
 TALL_COLUMNS = ["subject_id", "feature_name", "feature_value"]
 
 
-def _indexed(patient_index: DataFrame) -> DataFrame:
-    return patient_index.filter(F.col("index_date").isNotNull()).select("person_id", "index_date")
+def events_up_to_index(events: DataFrame, index: DataFrame, time_col: str, key: str = "person_id") -> DataFrame:
+    """Events of indexed persons dated on or before their index date (the index day counts).
+
+    An equi-join on the person with the time bound as a residual; persons
+    with a null index date contribute nothing.
+    """
+    idx = index.filter(F.col("index_date").isNotNull()).select(F.col("person_id").alias(key), "index_date")
+    return events.join(idx, key).filter(F.col(time_col) <= F.col("index_date"))
+
+
+def events_in_lookback(events: DataFrame, index: DataFrame, time_col: str, days: int, key: str = "subject_id") -> DataFrame:
+    """Events from ``days`` before up to the index time, both ends included."""
+    return events.join(index.select(key, "index_date"), key).filter(within_lookback(time_col, "index_date", days))
+
+
+def events_after_anchor(
+    events: DataFrame, anchors: DataFrame, time_col: str, anchor_col: str, days: int, key: str = "person_id"
+) -> DataFrame:
+    """Events dated from the anchor date up to ``days`` later, both ends included."""
+    return events.join(anchors.select(key, anchor_col), key).filter(within_days_after(time_col, anchor_col, days))
+
+
+def exclude_target_events(
+    events: DataFrame, concept_ancestor: DataFrame, root: int = AFIB_ROOT, concept_col: str = "condition_concept_id"
+) -> DataFrame:
+    """Drop events coded with any concept linked below the root, to keep the label out of the features."""
+    return events.join(descendant_ids(concept_ancestor, root, concept_col), concept_col, "left_anti")
+
+
+def select_lab_panel(labevents: DataFrame, panel: dict[int, str] = LAB_PANEL) -> DataFrame:
+    """Numeric results of the panel items, named by the panel; the item filter reaches the scan."""
+    return labevents.filter(F.col("valuenum").isNotNull() & F.col("itemid").isin(list(panel))).withColumn(
+        "feature_name", panel_name("itemid", panel)
+    )
 
 
 def condition_features(
@@ -46,13 +78,12 @@ def condition_features(
     while the vocabulary join sees one row per pair. Concepts linked to the
     root by any closure row are excluded to prevent target leakage.
     """
-    history = (
-        condition_occurrence.select("person_id", "condition_concept_id", "condition_start_date")
-        .join(_indexed(patient_index), "person_id")
-        .filter(F.col("condition_start_date") <= F.col("index_date"))
+    history = events_up_to_index(
+        condition_occurrence.select("person_id", "condition_concept_id", "condition_start_date"),
+        patient_index, "condition_start_date",
     )
     counted = history.groupBy("person_id", "condition_concept_id").agg(F.count(F.lit(1)).alias("_n"))
-    counted = counted.join(descendant_ids(concept_ancestor, root, "condition_concept_id"), "condition_concept_id", "left_anti")
+    counted = exclude_target_events(counted, concept_ancestor, root)
     names = concept_names_for(condition_occurrence, concept, "condition_concept_id", "concept_name", valid_only=True)
     named = counted.join(names, "condition_concept_id")
     return named.select(
@@ -69,11 +100,10 @@ def latest_measurements(measurement: DataFrame, concept: DataFrame, patient_inde
     with ``feature_name = 'measurement_' || concept_name``. Units are ignored.
     The concept lookup runs after the reduction to one row per pair.
     """
-    history = (
+    history = events_up_to_index(
         measurement.filter(F.col("value_as_number").isNotNull())
-        .select("person_id", "measurement_concept_id", "measurement_date", "value_as_number")
-        .join(_indexed(patient_index), "person_id")
-        .filter(F.col("measurement_date") <= F.col("index_date"))
+        .select("person_id", "measurement_concept_id", "measurement_date", "value_as_number"),
+        patient_index, "measurement_date",
     )
     latest = history.groupBy("person_id", "measurement_concept_id").agg(
         F.max(F.struct("measurement_date", "value_as_number")).alias("_last")
@@ -101,12 +131,11 @@ def measurements_near_first_visit(
     measurement concept must exist (deprecated ones are kept); the unit name
     is null when the unit id is null or unknown.
     """
-    near = (
+    near = events_after_anchor(
         measurement.select(
             "measurement_id", "person_id", "measurement_concept_id", "measurement_date", "value_as_number", "unit_concept_id"
-        )
-        .join(first_visits.select("person_id", "first_adm_date"), "person_id")
-        .filter(within_days_after("measurement_date", "first_adm_date", days))
+        ),
+        first_visits, "measurement_date", "first_adm_date", days,
     )
     named = decode_concepts(
         near, concept, "measurement_concept_id", "measurement_name", required=True, valid_only=False, ids_from=measurement
@@ -139,10 +168,8 @@ def _labs_in_window(labevents: DataFrame, index: DataFrame, days: int, items: li
     labs = labevents.filter(F.col("valuenum").isNotNull())
     if items is not None:
         labs = labs.filter(F.col("itemid").isin(items))
-    return (
-        labs.select("labevent_id", "subject_id", "itemid", "charttime", "valuenum")
-        .join(index.select("subject_id", "index_date"), "subject_id")
-        .filter(within_lookback("charttime", "index_date", days))
+    return events_in_lookback(
+        labs.select("labevent_id", "subject_id", "itemid", "charttime", "valuenum"), index, "charttime", days
     )
 
 
@@ -155,9 +182,12 @@ def lab_panel_events(
     item filter reaches the Parquet scan. Copies share their subject, so the
     de-duplication keys on (subject, event) and reuses the join's partitioning.
     """
-    labs = _labs_in_window(labevents, cohort_index, days, list(panel))
+    panel_labs = select_lab_panel(labevents, panel).select(
+        "labevent_id", "subject_id", "feature_name", "charttime", "valuenum"
+    )
+    labs = events_in_lookback(panel_labs, cohort_index, "charttime", days)
     return labs.dropDuplicates(["subject_id", "labevent_id"]).select(
-        "labevent_id", "subject_id", panel_name("itemid", panel).alias("feature_name"), "charttime", "valuenum"
+        "labevent_id", "subject_id", "feature_name", "charttime", "valuenum"
     )
 
 
