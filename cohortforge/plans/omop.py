@@ -27,6 +27,10 @@ from ..tables import Tables
 
 MATRIX_HEAD = ["person_id", "index_date", "year_of_birth", "gender", "target_ecg_afib"]
 
+WIDE_WRITE = {"parquet.enable.dictionary": "false"}
+"""Writer options for the wide matrices: their mostly-null feature columns gain nothing from
+per-column dictionaries, and building thousands of them dominates the write."""
+
 
 class OmopCohort:
     """Cases, controls, labels, features and the wide matrix for one phenotype root."""
@@ -111,7 +115,7 @@ class OmopCohort:
         tall = self.tall_features()
         names = pivot_ops.discover_feature_names(tall, max_columns)
         matrix = self._assemble(tall, names, pivot_ops.column_labels(names))
-        return self._workspace().write(matrix, "omop_feature_matrix")
+        return self._workspace().write(matrix, "omop_feature_matrix", WIDE_WRITE)
 
     def stage_selected_matrix(
         self, names: list[str] | None = None, k: int = 100, max_columns: int = pivot_ops.DEFAULT_MAX_COLUMNS
@@ -122,7 +126,7 @@ class OmopCohort:
             names = pivot_ops.top_features_by_persons(tall, k)
         pivot_ops.check_width(names, max_columns)
         matrix = self._assemble(tall, names, list(names))
-        return self._workspace().write(matrix, "omop_feature_matrix_selected")
+        return self._workspace().write(matrix, "omop_feature_matrix_selected", WIDE_WRITE)
 
     def _assemble(self, tall: DataFrame, names: list[str], labels: list[str]) -> DataFrame:
         """The five head columns, then one column per feature, for every person of the head.

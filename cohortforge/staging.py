@@ -28,9 +28,9 @@ class Workspace:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, df: DataFrame, table: str) -> DataFrame:
+    def write(self, df: DataFrame, table: str, options: dict[str, str] | None = None) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        df.write.mode("overwrite").options(**(options or {})).parquet(self.path(table))
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
