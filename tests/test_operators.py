@@ -138,3 +138,12 @@ def test_closure_rejects_cycles(spark):
     )
     with pytest.raises(hierarchy.HierarchyCycleError):
         hierarchy.closure_from_links(hierarchy.direct_links(ca), hierarchy.self_links(ca), Workspace.fresh(spark, "cycle")).collect()
+
+
+def test_sample_patients_across_many_buckets(spark):
+    patients = spark.range(1, 200001).select(F.col("id").alias("subject_id"))
+    n = 50000
+    got = {r.subject_id for r in cohort_ops.sample_patients(patients, n, 42).collect()}
+    ranked = sorted(range(1, 200001), key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    assert len(got) == n
+    assert got == set(ranked[:n])
