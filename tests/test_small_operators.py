@@ -25,3 +25,15 @@ def test_replayed_batch_is_not_counted_twice(spark):
     log.write_batch(spark.createDataFrame([(1, 3)], "k int, v int"), 1)
     assert sorted(tuple(r) for r in log.current().collect()) == [(1, 3), (2, 7)]
     assert spark.read.parquet(ws.path("log")).count() == 3
+
+
+def test_compacted_log_reads_the_same_and_keeps_updating(spark):
+    ws = Workspace.fresh(spark, "changelog-compact")
+    log = ChangelogTable(spark, ws.path("log"), ["k"])
+    log.write_batch(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), 0)
+    log.write_batch(spark.createDataFrame([(1, 3)], "k int, v int"), 1)
+    before = sorted(tuple(r) for r in log.current().collect())
+    assert log.compact() == 1
+    assert sorted(tuple(r) for r in log.current().collect()) == before
+    log.write_batch(spark.createDataFrame([(2, 9), (3, 1)], "k int, v int"), 2)
+    assert sorted(tuple(r) for r in log.current().collect()) == [(1, 3), (2, 9), (3, 1)]
