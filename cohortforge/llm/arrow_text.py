@@ -39,7 +39,8 @@ class RollingHash:
             size = max(len(values) + 1, 1 << 16)
             self.up, self.down = _powers(self.base, size), _powers(self.inverse, size)
         sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * self.up[: len(values)], out=sums[1:])
+        np.multiply(values, self.up[: len(values)], out=sums[1:])
+        np.cumsum(sums[1:], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self.down[starts])
 
 
@@ -65,6 +66,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             start = end
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """Bytes as numbers to hash, none of them 0."""
+    return np.add(data, 1, dtype=np.uint64)
+
+
 class Words:
     """The words (runs of bytes other than ASCII white space) of a slice of texts.
 
@@ -86,7 +92,7 @@ class Words:
         self.start = np.flatnonzero(solid & (~before | edge[:-1]))
         self.end = np.flatnonzero(solid & (~after | edge[1:])) + 1
         self.first = np.searchsorted(self.start, offsets)
-        self.hash = hasher.spans(data.astype(np.uint64) + np.uint64(1), self.start, self.end)
+        self.hash = hasher.spans(letters(data), self.start, self.end)
 
 
 def windows(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .arrow_text import BYTE_BASE, RollingHash, Words, mix, ship_by_value, text_slices
+from .arrow_text import BYTE_BASE, RollingHash, Words, letters, mix, ship_by_value, text_slices
 from .labelled import fit_logistic, labelled_sample, sigmoid
 
 MOST_LABELLED = 4000
@@ -46,7 +46,7 @@ def text_features(text: pa.LargeStringArray, hasher: RollingHash) -> tuple[np.nd
     marks = np.isin(words.data, np.frombuffer(b".,;:!?\"')%#*&$", dtype=np.uint8))
     for _ in range(3):
         end -= (end - words.start > 1) & marks[end - 1]
-    data = words.data.astype(np.uint64) + np.uint64(1)
+    data = letters(words.data)
     owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     out, owners = [hasher.spans(data, words.start, end)], [owner]
     for size in PREFIXES:
