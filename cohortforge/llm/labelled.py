@@ -15,8 +15,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
     The drawn labels are a bounded table, so they are broadcast and the texts are read without a shuffle.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
-    drawn = known.select(F.col(id_col).alias("__id"), F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("__id"), "__id").limit(most)
-    return docs.join(F.broadcast(drawn), F.col(id_col) == F.col("__id")).select(F.col(text_col).alias("text"), "label")
+    drawn = known.select(F.col(id_col).alias("__id"), F.col(label).cast("int").alias("__label")).orderBy(F.xxhash64("__id"), "__id").limit(most)
+    return docs.join(F.broadcast(drawn), F.col(id_col) == F.col("__id")).select(F.col(text_col).alias("text"), F.col("__label").alias("label"))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -72,8 +72,15 @@ def plan_mix(
     source_col: str = "source",
 ) -> DataFrame:
     """``docs`` with the columns ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes the row."""
-    sized = docs.withColumn("size", count_words(F.col(text_col)))
-    small = sized.select(F.col(source_col).alias("source"), F.col(id_col).alias("__id"), "size")
+    planned = _plan(docs, weights, most, id_col, text_col, source_col)
+    new = ("size", "source_size", "target", "copies")
+    return planned.select(*[f"`{c}`" for c in docs.columns if c.lower() not in new], *[F.col(f"__{c}").alias(c) for c in new])
+
+
+def _plan(docs: DataFrame, weights: tuple[float, ...], most: float, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """:func:`plan_mix` with two underscores before the new columns' names."""
+    sized = docs.withColumn("__size", count_words(F.col(text_col)))
+    small = sized.select(F.col(source_col).alias("source"), F.col(id_col).alias("__id"), F.col("__size").alias("size"))
     targets = source_targets(small.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     # The plan of the sources is a few rows; storing it once keeps the passes below from repeating those above.
@@ -84,20 +91,21 @@ def plan_mix(
     seeds = tried.select(F.col("source").alias("__of"), F.array_min(misses)["seed"].alias("__seed"))
     chosen = targets.join(seeds, F.col("source").eqNullSafe(F.col("__of"))).drop("__of")
     chosen = chosen.select("source", *[F.col(c).alias(f"__{c}") for c in ("source_size", "target", "rate")], "__seed").checkpoint()
-    planned = _join_sources(sized, chosen, source_col)
-    return planned.select(
-        *[f"`{c}`" for c in docs.columns],
-        "size",
-        F.col("__source_size").alias("source_size"),
-        F.col("__target").alias("target"),
-        _copies(F.col("__rate"), id_col, F.col("__seed")).cast("int").alias("copies"),
-    )
+    return _join_sources(sized, chosen, source_col).withColumn("__copies", _copies(F.col("__rate"), id_col, F.col("__seed")).cast("int"))
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    most: float = MOST_REPEATS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`plan_mix` takes it, numbered from 0 in ``copy``."""
-    planned = plan_mix(docs, **options).where("copies > 0")
-    return planned.select(*[f"`{c}`" for c in docs.columns], F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    planned = _plan(docs, weights, most, id_col, text_col, source_col).where("__copies > 0")
+    kept = [f"`{c}`" for c in docs.columns if c.lower() != "copy"]
+    return planned.select(*kept, F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)).alias("copy"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
