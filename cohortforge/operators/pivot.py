@@ -1,16 +1,15 @@
 """From tall features to one row per person and one column per feature.
 
 The tall table stays the primary product: it scales with the data, while the
-wide matrix is bounded by the number of feature columns. Column discovery
-brings only feature names to the Spark driver, and never more than the allowed
-width plus one, so an oversized pivot fails with a clear error instead of
-truncating. Names are pivoted through integer slots and renamed afterwards,
+wide matrix grows with the number of feature columns. Column discovery brings
+only feature names to the Spark driver. A caller may set a width; a pivot beyond
+it fails with a clear error instead of truncating. Names are pivoted through integer slots and renamed afterwards,
 which keeps names that differ only in case, or that contain dots, apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_COLUMNS = 10000
@@ -43,12 +42,11 @@ def column_labels(names: list[str]) -> list[str]:
     return labels
 
 
-def discover_feature_names(tall: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) -> list[str]:
-    """Distinct non-null feature names in byte order; fails above ``max_columns``."""
-    names = (
-        tall.filter(F.col("feature_name").isNotNull()).select("feature_name").distinct().limit(max_columns + 1).collect()
-    )
-    if len(names) > max_columns:
+def discover_feature_names(tall: DataFrame, max_columns: int | None = None) -> list[str]:
+    """Distinct non-null feature names in byte order; fails above ``max_columns`` if that is given."""
+    distinct = tall.filter(F.col("feature_name").isNotNull()).select("feature_name").distinct()
+    names = (distinct if max_columns is None else distinct.limit(max_columns + 1)).collect()
+    if max_columns is not None and len(names) > max_columns:
         raise FeatureWidthError(
             f"more than {max_columns} distinct feature names; pass an explicit feature list "
             f"(see top_features_by_persons) or raise max_columns"
@@ -74,10 +72,10 @@ def quoted(name: str) -> str:
 
 
 def feature_map(tall: DataFrame, names: list[str], key: str = "subject_id") -> DataFrame:
-    """Per ``key``, a map from slot (position in ``names``) to the largest value of that feature.
+    """Per ``key``, its entries ``(_slot, _v)`` in slot order: position in ``names`` and largest value of that feature.
 
     Values are reduced to one per (key, slot) before they are gathered, so a
-    map never holds more entries than the checked feature list. The slot
+    key never has more entries than the feature list. The slot
     lookup is as long as that list, so it is broadcast.
     """
     spark = tall.sparkSession
@@ -88,25 +86,40 @@ def feature_map(tall: DataFrame, names: list[str], key: str = "subject_id") -> D
         .groupBy(key, "_slot")
         .agg(F.max("feature_value").alias("_v"))
     )
-    return per_slot.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
+    return per_slot.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
+
+
+def no_entries() -> Column:
+    return F.array().cast("array<struct<_slot:int,_v:double>>")
+
+
+def dense_values(entries: Column, n: int) -> Column:
+    """An array of ``n`` doubles with each entry's value in its slot and null elsewhere, built in one pass."""
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), count.cast("int"))
+
+    before = lambda i: F.when(i > 0, F.get(entries, i - 1)["_slot"]).otherwise(-1)
+    filled = F.transform(entries, lambda e, i: F.concat(nulls(e["_slot"] - before(i) - 1), F.array(e["_v"].cast("double"))))
+    rest = nulls(F.lit(n - 1) - F.coalesce(F.get(entries, F.size(entries) - 1)["_slot"], F.lit(-1)))
+    return F.when(F.size(entries) > 0, F.flatten(F.concat(filled, F.array(rest)))).otherwise(nulls(F.lit(n)))
 
 
 def expand_map(df: DataFrame, keep: list[str], labels: list[str], map_col: str = "_m") -> DataFrame:
     """``keep`` columns followed by one double column per slot, named by ``labels``.
 
-    Each row's map is first laid out once as a dense array (one lookup per
-    slot), so the projection as wide as the feature list only indexes an
-    array.
+    Each row's entries are first laid out once as a dense array, so the
+    projection as wide as the feature list only indexes an array.
     """
     if not labels:
         return df.select(*[F.col(quoted(c)) for c in keep])
     n = len(labels)
     dense = df.select(
         *[F.col(quoted(c)) for c in keep],
-        F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.try_element_at(F.col(map_col), i)).alias("_dense"),
+        dense_values(F.coalesce(F.col(map_col), no_entries()), n).alias("_dense"),
     )
     exprs = [quoted(c) for c in keep]
-    exprs += [f"CAST(_dense[{i}] AS DOUBLE) AS {quoted(label)}" for i, label in enumerate(labels)]
+    exprs += [f"_dense[{i}] AS {quoted(label)}" for i, label in enumerate(labels)]
     return dense.selectExpr(*exprs)
 
 

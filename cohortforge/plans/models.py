@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .. import AFIB_ROOT
 from ..operators import pivot as pivot_ops
 from ..operators import vocabulary as vocab_ops
-from ..operators.features import LAB_PANEL
+from ..operators.features import LAB_PANEL, panel_name
 from ..staging import Workspace
 from ..tables import Tables
 from .omop import OmopCohort
@@ -28,22 +28,14 @@ from .raw import RawCohort
 
 LABEL = "target_ecg_afib"
 
-# Lower-cased text that marks a coded-event measurement concept as one of the
-# raw-extract panel labs, by panel feature name.
-SHARED_LAB_PATTERNS = {
-    "White Blood Cells": "white blood cell",
-    "RDW": "rdw",
-    "MCHC": "mchc",
-    "Urea Nitrogen": "urea nitrogen",
-}
-
-
 def holdout_flag(key: str, seed: int = 17, folds: int = 5) -> F.Column:
     """Deterministic one-in-``folds`` holdout by a hash of the key."""
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)) == 0
 
 
-def numeric_design(df: DataFrame, indicator_cols: list[str], numeric_cols: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+def numeric_design(
+    df: DataFrame, indicator_cols: list[str], numeric_cols: list[str], without_values: set[str] = frozenset()
+) -> tuple[DataFrame, list[str], list[str]]:
     """Positional feature columns: indicators with null as 0, numerics plus a missing flag.
 
     Returns the frame (built in one projection, however many features), the
@@ -54,12 +46,22 @@ def numeric_design(df: DataFrame, indicator_cols: list[str], numeric_cols: list[
         extra.append(F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)).alias(f"_ind{i}"))
         features.append(f"_ind{i}")
     for i, c in enumerate(numeric_cols):
+        if c in without_values:
+            continue
         extra += [F.col(f"`{c}`").cast("double").alias(f"_num{i}"), F.col(f"`{c}`").isNull().cast("double").alias(f"_miss{i}")]
         features += [f"_num{i}", f"_miss{i}"]
         to_impute.append(f"_num{i}")
     return df.select("*", *extra), to_impute, features
 
 
+def columns_without_values(df: DataFrame, cols: list[str]) -> set[str]:
+    """Those of ``cols`` that are null in every row; they have no mean to impute and tell a model nothing."""
+    if not cols:
+        return set()
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    return {c for c, n in zip(cols, counts) if not n}
+
+
 def logistic_pipeline(to_impute: list[str], features: list[str], reg: float = 0.01) -> Pipeline:
     stages = []
     if to_impute:
@@ -90,30 +92,26 @@ def feature_vectors(tall: DataFrame, head: DataFrame, names: list[str]) -> DataF
     """One dense feature vector per person of ``head``, built from the tall features.
 
     The vector holds every condition indicator (absent = 0), every
-    measurement value (absent = 0) with a missing flag, then birth year with
-    its missing flag and a female flag. It is assembled from a per-person
-    map of at most ``len(names)`` entries, so no plan is as wide as the
-    feature list.
+    measurement value (absent = 0) with a flag for its presence, then birth
+    year with its missing flag and a female flag. It is assembled from the
+    person's entries, so no plan is as wide as the feature list, and stored
+    sparse: most persons lack most features.
     """
     conditions = [n for n in names if n.startswith("condition_")]
     ordered = conditions + [n for n in names if not n.startswith("condition_")]
     n, c = len(ordered), len(conditions)
     per_person = pivot_ops.feature_map(tall, ordered).withColumnRenamed("subject_id", "person_id")
-    m = F.col("_m")
-    empty = F.array().cast("array<double>")
-    values = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0))) \
-        if n else empty
-    flags = F.transform(
-        F.sequence(F.lit(c), F.lit(n - 1)), lambda i: F.when(F.try_element_at(m, i).isNull(), 1.0).otherwise(0.0)
-    ) if n > c else empty
+    dense = pivot_ops.dense_values(F.coalesce(F.col("_m"), pivot_ops.no_entries()), n)
+    values = F.transform("_dense", lambda v: F.coalesce(v, F.lit(0.0)))
+    flags = F.transform(F.slice("_dense", c + 1, max(n - c, 0)), lambda v: v.isNotNull().cast("double"))
     person = F.array(
         F.coalesce(F.col("year_of_birth").cast("double"), F.lit(0.0)),
         F.col("year_of_birth").isNull().cast("double"),
         F.coalesce((F.lower(F.col("gender")) == "female").cast("double"), F.lit(0.0)),
     )
-    return head.join(per_person, "person_id", "left").select(
-        "person_id", LABEL, array_to_vector(F.concat(values, flags, person)).alias("_features")
-    )
+    rows = head.join(per_person, "person_id", "left").withColumn("_dense", dense)
+    whole = rows.select("person_id", LABEL, array_to_vector(F.concat(values, flags, person)).alias("_whole"))
+    return VectorAssembler(inputCols=["_whole"], outputCol="_features").transform(whole).drop("_whole")
 
 
 def risk_model_scores(vectors: DataFrame) -> DataFrame:
@@ -147,19 +145,16 @@ def afib_risk_model(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT)
 
 
 def shared_lab_features(
-    measurement: DataFrame, concept: DataFrame, patient_index: DataFrame, patterns: dict[str, str] = SHARED_LAB_PATTERNS
+    measurement: DataFrame, concept: DataFrame, patient_index: DataFrame, lab_concepts: DataFrame, panel: dict[int, str] = LAB_PANEL
 ) -> DataFrame:
-    """Per person, the latest value up to the index date of each panel lab, by concept-name pattern.
+    """Per person, the latest value up to the index date of each panel lab.
 
-    Returns one row per person with one column per panel name.
+    ``lab_concepts`` names the measurement concepts of each lab item. Returns
+    one row per person with one column per panel name.
     """
-    lookup = None
-    valid = vocab_ops.valid_concepts(concept).select("concept_id", F.lower("concept_name").alias("_name"))
-    for lab, pattern in patterns.items():
-        part = valid.filter(F.col("_name").contains(pattern)).select(
-            F.col("concept_id").alias("measurement_concept_id"), F.lit(lab).alias("feature_name")
-        )
-        lookup = part if lookup is None else lookup.unionByName(part)
+    valid = vocab_ops.valid_concepts(concept).select(F.col("concept_id").alias("measurement_concept_id"))
+    of_panel = lab_concepts.filter(F.col("itemid").isin(list(panel))).select("measurement_concept_id", panel_name("itemid", panel).alias("feature_name"))
+    lookup = of_panel.join(valid, "measurement_concept_id").distinct()
     idx = patient_index.filter(F.col("index_date").isNotNull()).select("person_id", "index_date")
     history = (
         measurement.filter(F.col("value_as_number").isNotNull())
@@ -172,26 +167,28 @@ def shared_lab_features(
         F.max(F.struct("measurement_date", "value_as_number")).alias("_last")
     )
     tall = latest.select(F.col("person_id").alias("subject_id"), "feature_name", F.col("_last.value_as_number").alias("feature_value"))
-    return pivot_ops.pivot_features(tall, pivot_ops.byte_order(patterns))
+    return pivot_ops.pivot_features(tall, pivot_ops.byte_order(panel.values()))
 
 
 def model_validation(train: DataFrame, validation: DataFrame, labs: list[str]) -> DataFrame:
-    """Fit on ``train`` over the shared lab columns and report AUC on both sets."""
-    design_train, to_impute, features = numeric_design(train, [], labs)
-    design_valid, _, _ = numeric_design(validation, [], labs)
-    model = logistic_pipeline(to_impute, features).fit(design_train)
-    train_scored, valid_scored = score(model, design_train), score(model, design_valid)
+    """Fit on four fifths of ``train`` over the shared lab columns; report AUC on the held-out fifth and on ``validation``."""
+    held_out = holdout_flag("subject_id")
+    fitted, rest = train.filter(~held_out), train.filter(held_out)
+    empty = columns_without_values(fitted, labs)
+    design, to_impute, features = numeric_design(fitted, [], labs, empty)
     spark = train.sparkSession
 
     def counts(df):
         r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(LABEL)).alias("pos")).first()
         return int(r["n"]), int(r["pos"] or 0)
 
-    tn, tp = counts(train)
-    vn, vp = counts(validation)
+    aucs = [None, None]
+    if features and design.count():
+        model = logistic_pipeline(to_impute, features).fit(design)
+        aucs = [auc(score(model, numeric_design(df, [], labs, empty)[0])) for df in (rest, validation)]
     return spark.createDataFrame(
-        [(tn, tp, auc(train_scored), vn, vp, auc(valid_scored))],
-        "train_rows bigint, train_positives bigint, train_auc double, "
+        [(*counts(train), aucs[0], *counts(validation), aucs[1])],
+        "train_rows bigint, train_positives bigint, holdout_auc double, "
         "validation_rows bigint, validation_positives bigint, validation_auc double",
     )
 
@@ -203,11 +200,10 @@ def afib_model_validation(spark: SparkSession, source_dir: str, root: int = AFIB
     omop = OmopCohort(t, ws.sub("omop"), root)
     index = omop.stage_patient_index()
     labels = omop.stage_target_labels()
-    wide = shared_lab_features(t["measurement"], t["concept"], index)
-    labs = pivot_ops.byte_order(SHARED_LAB_PATTERNS)
+    wide = shared_lab_features(t["measurement"], t["concept"], index, t["lab_concept_map"])
     train = ws.write(labels.join(wide, "subject_id", "left"), "train")
     raw_matrix = RawCohort(t, ws.sub("raw")).run()
-    return model_validation(train, raw_matrix, labs)
+    return model_validation(train, raw_matrix, pivot_ops.byte_order(LAB_PANEL.values()))
 
 
 # --- propensity score matching on the raw-extract cohort ---------------------
@@ -216,7 +212,8 @@ def afib_model_validation(spark: SparkSession, source_dir: str, root: int = AFIB
 def propensity_scores(filtered: DataFrame, labs: list[str]) -> DataFrame:
     """Probability of being a case from age, gender and the panel labs."""
     base = filtered.withColumn("_female", (F.col("gender") == "F").cast("double"))
-    design, to_impute, features = numeric_design(base, ["_female"], ["age"] + labs)
+    numeric = ["age"] + labs
+    design, to_impute, features = numeric_design(base, ["_female"], numeric, columns_without_values(base, numeric))
     model = logistic_pipeline(to_impute, features).fit(design)
     return score(model, design).select("subject_id", LABEL, "score")
 

@@ -27,6 +27,7 @@ from ..tables import Tables
 
 MATRIX_HEAD = ["person_id", "index_date", "year_of_birth", "gender", "target_ecg_afib"]
 
+VALUES_PER_TASK = 1_000_000
 WIDE_WRITE = {"parquet.enable.dictionary": "false"}
 """Writer options for the wide matrices: their mostly-null feature columns gain nothing from
 per-column dictionaries, and building thousands of them dominates the write."""
@@ -110,7 +111,7 @@ class OmopCohort:
             F.coalesce(F.col("target_ecg_afib"), F.lit(0)).alias("target_ecg_afib"),
         )
 
-    def stage_matrix(self, max_columns: int = pivot_ops.DEFAULT_MAX_COLUMNS) -> DataFrame:
+    def stage_matrix(self, max_columns: int | None = None) -> DataFrame:
         """The wide matrix with one column per feature name found in the tall table."""
         tall = self.tall_features()
         names = pivot_ops.discover_feature_names(tall, max_columns)
@@ -120,25 +121,29 @@ class OmopCohort:
     def stage_selected_matrix(
         self, names: list[str] | None = None, k: int = 100, max_columns: int = pivot_ops.DEFAULT_MAX_COLUMNS
     ) -> DataFrame:
-        """The matrix restricted to ``names`` (default: the ``k`` most widely held features)."""
+        """The matrix restricted to ``names`` (default: the ``k`` most widely held features).
+
+        It is returned unwritten: its columns are named exactly as listed, and names that differ only in case
+        can't be stored in one Parquet table.
+        """
         tall = self.tall_features()
         if names is None:
             names = pivot_ops.top_features_by_persons(tall, k)
         pivot_ops.check_width(names, max_columns)
-        matrix = self._assemble(tall, names, list(names))
-        return self._workspace().write(matrix, "omop_feature_matrix_selected", WIDE_WRITE)
+        return self._assemble(tall, names, list(names))
 
     def _assemble(self, tall: DataFrame, names: list[str], labels: list[str]) -> DataFrame:
         """The five head columns, then one column per feature, for every person of the head.
 
         The narrow rows (head plus one feature map per person) are spread over
-        every core before the expansion: writing thousands of columns is
-        CPU-bound per column, and adaptive execution would otherwise pack the
-        small narrow input into a single task.
+        enough tasks that each makes about ``VALUES_PER_TASK`` values: writing
+        thousands of columns is CPU-bound per column, and adaptive execution
+        would otherwise pack the small narrow input into a single task.
         """
         per_person = pivot_ops.feature_map(tall, names).withColumnRenamed("subject_id", "person_id")
-        joined = self.matrix_head().join(per_person, "person_id", "left")
-        spread = joined.repartition(tall.sparkSession.sparkContext.defaultParallelism, "person_id")
+        head = self.matrix_head()
+        tasks = max(1, head.count() * (len(names) + len(MATRIX_HEAD)) // VALUES_PER_TASK)
+        spread = head.join(per_person, "person_id", "left").repartition(tasks, "person_id")
         return pivot_ops.expand_map(spread, MATRIX_HEAD, labels)
 
     def matrix(self) -> DataFrame:

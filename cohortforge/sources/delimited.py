@@ -91,7 +91,12 @@ def _split_lines(spark: SparkSession, path: str, sep: str) -> tuple[DataFrame |
     if head is None:
         return None, []
     header = head[0]
-    body = lines.filter(F.col("value") != F.lit(header)).select(
+    # Each file has one header. Lines equal to it are alike, so any but one per file are data.
+    repeated = lines.filter(F.col("value") == F.lit(header)).count() - len(lines.inputFiles())
+    body = lines.filter(F.col("value") != F.lit(header))
+    if repeated > 0:
+        body = body.union(spark.range(repeated).select(F.lit(header).alias("value")))
+    body = body.select(
         F.col("value").alias("_line"), F.split(F.col("value"), sep, -1).alias("_f")
     )
     return body, header.split(sep)

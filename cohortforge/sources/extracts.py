@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from ..schemas import RAW_EXTRACTS, TableSpec
 from .delimited import MalformedInputError, typed_columns, _unwrap
+from ..tables import table_path
 
 EMPTY_TEXT = "\u0001"
 """Marker the CSV reader substitutes for a quoted empty string, mapped back to ``''``."""
@@ -58,14 +59,14 @@ def stage_raw_extracts(
 ) -> DataFrame:
     """Stage each extract ``<source_dir>/<table><suffix>`` as Parquet under ``out_dir``.
 
-    Rerunning replaces the staged tables. Returns ``(table_name, row_count)``
+    ``out_dir`` is then a data folder that the raw-extract jobs read. Rerunning replaces the staged tables. Returns ``(table_name, row_count)``
     with the number of rows now stored per table.
     """
     names = tables or list(RAW_EXTRACTS)
     counts = []
     for name in names:
         rows = read_csv_extract(spark, f"{source_dir.rstrip('/')}/{name}{suffix}", RAW_EXTRACTS[name], name)
-        target = f"{out_dir.rstrip('/')}/{name}"
+        target = table_path(out_dir, name)
         try:
             rows.write.mode("overwrite").parquet(target)
         except Exception as err:

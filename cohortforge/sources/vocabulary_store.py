@@ -74,9 +74,9 @@ def current_version(spark: SparkSession, store_dir: str) -> str | None:
     return row[0] if row else None
 
 
-def read_vocabulary_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of the current version."""
-    version = current_version(spark, store_dir)
+def read_vocabulary_table(spark: SparkSession, store_dir: str, name: str, version: str | None = None) -> DataFrame:
+    """Table ``name`` of ``version`` (default: the current one)."""
+    version = version or current_version(spark, store_dir)
     if version is None:
         return spark.createDataFrame([], VOCABULARY[name].schema)
     return spark.read.schema(VOCABULARY[name].schema).parquet(f"{store_dir.rstrip('/')}/versions/{version}/{name}")
@@ -90,8 +90,9 @@ def load_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def row_audit(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stored row count of each of the nine tables of the current version (0 when empty)."""
+    version = current_version(spark, store_dir)  # once, so a refresh in between can't mix versions
     counts = [
-        read_vocabulary_table(spark, store_dir, name)
+        read_vocabulary_table(spark, store_dir, name, version)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in VOCABULARY

@@ -34,13 +34,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``source_dir`` with a declared schema.
 
-    Files named ``<name>.parquet`` are picked from the folder, so new files
-    appearing there later are new input for the same checkpoint.
+    The table may be a folder ``<name>.parquet`` of part files or single files
+    whose names start with ``name``. Files that appear there later are new
+    input for the same checkpoint.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 # --- streaming DataFrames ----------------------------------------------------

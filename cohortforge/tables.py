@@ -22,12 +22,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder by attribute or key."""
+    """Lazy access to the tables of one data folder by attribute or key.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``given`` holds tables from elsewhere, such as those of a vocabulary store, that take the place of the folder's.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

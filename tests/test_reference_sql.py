@@ -17,7 +17,6 @@ STREAMING_EQUIVALENTS = {
     "streaming_latest_labs": "latest_labs",
     "streaming_lab_dedup_ingest": "distinct_labevents",
     "streaming_latest_measurements": "latest_measurements",
-    "streaming_raw_tall_features": "raw_tall_features",
     "streaming_raw_target_labels": "raw_target_labels",
 }
 

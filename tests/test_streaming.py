@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortforge.plans.reference_sql import reference_sql
+from cohortforge.plans import raw
 from cohortforge.staging import Workspace
 from cohortforge.streaming import jobs as streaming
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, normalized
 
 TABLES_FOR_STATIC_SIDES = ["concept", "concept_ancestor", "person", "visit_occurrence", "patients", "admissions",
                            "d_icd_diagnoses"]
@@ -39,7 +40,6 @@ def _release(paths):
 CASES = [
     ("streaming_latest_labs", "labevents", "latest_labs"),
     ("streaming_lab_dedup_ingest", "labevents", "distinct_labevents"),
-    ("streaming_raw_tall_features", "labevents", "raw_tall_features"),
     ("streaming_case_index", "condition_occurrence", "case_index"),
     ("streaming_latest_measurements", "measurement", "latest_measurements"),
     ("streaming_raw_target_labels", "diagnoses_icd", "raw_target_labels"),
@@ -60,3 +60,20 @@ def test_restart_from_checkpoint_gives_batch_result(spark, odd_dir, oracle_odd,
     _release(pending[2:])
     result = fn(spark, folder, workspace=ws, max_files_per_trigger=1)
     assert_same_rows(result, oracle_odd, reference_sql(reference))
+
+
+@pytest.mark.parametrize("job,table,reference", CASES, ids=[c[0] for c in CASES])
+def test_table_stored_as_a_folder_of_part_files(spark, odd_dir, oracle_odd, tmp_path, job, table, reference):
+    for name in TABLES_FOR_STATIC_SIDES + ["labevents", "condition_occurrence", "measurement", "diagnoses_icd"]:
+        if name != table:
+            shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), tmp_path)
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    _release(_split(odd_dir, str(folder), table, 3))
+    assert_same_rows(getattr(streaming, job)(spark, str(tmp_path)), oracle_odd, reference_sql(reference))
+
+
+def test_streamed_panel_labs_equal_the_batch_job(spark, odd_dir):
+    batch, stream = raw.raw_tall_features(spark, odd_dir), streaming.streaming_raw_tall_features(spark, odd_dir)
+    assert batch.count() > 0
+    assert normalized(map(tuple, stream.select(batch.columns).collect())) == normalized(map(tuple, batch.collect()))
