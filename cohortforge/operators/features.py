@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import AFIB_ROOT
 from ..functions.keys import within_days_after, within_lookback
-from .vocabulary import concept_names_for, decode_concepts, descendant_ids
+from .vocabulary import concept_names, decode_concepts, descendant_ids
 
 # The four lab items of the raw-extract panel, by item id, with their feature names.
 LAB_PANEL = {
@@ -84,7 +84,7 @@ def condition_features(
     )
     counted = history.groupBy("person_id", "condition_concept_id").agg(F.count(F.lit(1)).alias("_n"))
     counted = exclude_target_events(counted, concept_ancestor, root)
-    names = concept_names_for(condition_occurrence, concept, "condition_concept_id", "concept_name", valid_only=True)
+    names = concept_names(concept, "condition_concept_id", "concept_name", valid_only=True)
     named = counted.join(names, "condition_concept_id")
     return named.select(
         F.col("person_id").alias("subject_id"),
@@ -98,22 +98,23 @@ def latest_measurements(measurement: DataFrame, concept: DataFrame, patient_inde
 
     Returns ``(subject_id, measurement_concept_id, feature_name, feature_value)``
     with ``feature_name = 'measurement_' || concept_name``. Units are ignored.
-    The concept lookup runs after the reduction to one row per pair.
+    Values are reduced to the largest of each day before the join to the
+    index, which spreads a heavy person over many tasks, and to one row per
+    pair before the concept lookup.
     """
-    history = events_up_to_index(
+    daily = (
         measurement.filter(F.col("value_as_number").isNotNull())
-        .select("person_id", "measurement_concept_id", "measurement_date", "value_as_number"),
-        patient_index, "measurement_date",
-    )
-    latest = history.groupBy("person_id", "measurement_concept_id").agg(
-        F.max(F.struct("measurement_date", "value_as_number")).alias("_last")
+        .groupBy("person_id", "measurement_concept_id", "measurement_date")
+        .agg(F.max("value_as_number").alias("_value"))
     )
-    names = concept_names_for(measurement, concept, "measurement_concept_id", "concept_name", valid_only=True)
+    history = events_up_to_index(daily, patient_index, "measurement_date")
+    latest = history.groupBy("person_id", "measurement_concept_id").agg(F.max_by("_value", "measurement_date").alias("_last"))
+    names = concept_names(concept, "measurement_concept_id", "concept_name", valid_only=True)
     return latest.join(names, "measurement_concept_id").select(
         F.col("person_id").alias("subject_id"),
         "measurement_concept_id",
         F.concat(F.lit("measurement_"), F.col("concept_name")).alias("feature_name"),
-        F.col("_last.value_as_number").alias("feature_value"),
+        F.col("_last").alias("feature_value"),
     )
 
 
@@ -138,10 +139,10 @@ def measurements_near_first_visit(
         first_visits, "measurement_date", "first_adm_date", days,
     )
     named = decode_concepts(
-        near, concept, "measurement_concept_id", "measurement_name", required=True, valid_only=False, ids_from=measurement
+        near, concept, "measurement_concept_id", "measurement_name", required=True, valid_only=False
     )
     with_unit = decode_concepts(
-        named, concept, "unit_concept_id", "unit", required=False, valid_only=False, ids_from=measurement
+        named, concept, "unit_concept_id", "unit", required=False, valid_only=False
     )
     return with_unit.select(
         "measurement_id", "person_id", "measurement_name", "measurement_date", "value_as_number", "unit", "first_adm_date"

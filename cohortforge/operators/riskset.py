@@ -6,25 +6,25 @@ their first to their last visit) who have not become a case by then. A person
 can serve as a control for several cases, and a later case can serve as a
 control before its own diagnosis.
 
-No case is ever paired with its whole risk set. Persons get a dense position
-(hash buckets ranked locally and offset by the bucket sizes before them), each
-case draws hashed random positions, and draws that miss the risk set or repeat
-a control are rejected. The exact risk-set size at every case date comes from a
-cumulative count over calendar days, so each case knows how many controls it
-can have, and draws continue in rounds until every case has them. Dates whose
-risk set is a tiny share of the population draw positions inside that date's
-own enumerated risk set instead, so rejection never dominates.
+No case is ever paired with its whole risk set. Each person's days at risk are
+split into calendar blocks whose lengths are powers of two, at most two of each
+length. A day lies in one block of each length, so the risk set on that day is
+the union of a few blocks of known size, without overlap. A case picks its
+distinct ranks in that union, and an equality join on block and position finds
+the persons.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..staging import Workspace
 
+LEVELS = 23
+FIRST_DAY = 1 << 20
+"""Added to days since 1970, so that all dates of a calendar count from above 0."""
+
 
 def at_risk_intervals(person: DataFrame, visit_occurrence: DataFrame, cases: DataFrame) -> DataFrame:
     """``(person_id, entry, end)``: days on which each person can be a control."""
@@ -39,129 +39,80 @@ def at_risk_intervals(person: DataFrame, visit_occurrence: DataFrame, cases: Dat
     return intervals.filter(F.col("end") >= F.col("entry")).select("person_id", "entry", "end")
 
 
-def dense_positions(df: DataFrame, key: str, seed: int, buckets: int = 1024) -> DataFrame:
-    """``df`` with ``_pos`` = 0..n-1, assigned without ranking the whole table in one task."""
-    bucketed = df.withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)))
-    local = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_b", "_off")
-    return local.join(F.broadcast(offsets), "_b").withColumn("_pos", F.col("_off") + F.col("_r") - 1).drop("_b", "_r", "_off")
+def calendar_blocks(intervals: DataFrame) -> DataFrame:
+    """``(level, block, person_id)``: the largest blocks of ``2 ** level`` days that make up each person's interval."""
+    day, last = _day_number(F.col("entry")), _day_number(F.col("end"))
+
+    def of_level(level):
+        length = F.pow(F.lit(2), level).cast("long")
+        # The first and the last whole block of this length inside the interval; those whose parent fits too are left out.
+        first, final = F.ceil(day / length), F.floor((last + 1) / length) - 1
+        whole = first <= final
+        return F.array(
+            F.when(whole & (first % 2 == 1), F.struct(level.alias("level"), first.alias("block"))),
+            F.when(whole & (final % 2 == 0), F.struct(level.alias("level"), final.alias("block"))),
+        )
+
+    blocks = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), of_level)))
+    return intervals.select("person_id", F.inline(blocks)).select("level", "block", "person_id")
+
 
+def _day_number(date: Column) -> Column:
+    return F.unix_date(date) + FIRST_DAY
 
-def risk_set_sizes(intervals: DataFrame, dates: DataFrame) -> DataFrame:
-    """``(t, risk_size)`` for each date in ``dates``: persons whose interval holds ``t``.
 
-    Built from +1 at entry and -1 the day after the end, summed cumulatively
-    over the calendar; the table is as long as the number of distinct days.
+def block_positions(members: DataFrame, seed: int, parts: int = 64) -> DataFrame:
+    """``members`` with ``pos``, counting from 0 in each block.
+
+    Positions are counted in ``parts`` parts of a block and moved by the sizes of the parts before, so a block that holds
+    most persons is counted by many tasks.
     """
-    changes = (
-        intervals.select(F.col("entry").alias("t"), F.lit(1).alias("d"))
-        .unionByName(intervals.select(F.date_add("end", 1).alias("t"), F.lit(-1).alias("d")))
-        .unionByName(dates.select("t", F.lit(0).alias("d")))
-        .groupBy("t").agg(F.sum("d").alias("d"))
-    )
-    running = changes.withColumn("risk_size", F.sum("d").over(Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)))
-    return running.join(dates.select("t").distinct(), "t", "left_semi").select("t", F.col("risk_size").cast("long"))
+    parted = members.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), "person_id"), F.lit(parts)))
+    within = F.row_number().over(Window.partitionBy("level", "block", "_part").orderBy("person_id"))
+    before = Window.partitionBy("level", "block").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parted.groupBy("level", "block", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("level", "block", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    counted = parted.withColumn("_within", within).join(offsets, ["level", "block", "_part"])
+    return counted.select("level", "block", "person_id", (F.col("_before") + F.col("_within") - 1).alias("pos"))
 
 
-def _draws(cases: DataFrame, seed: int, domain: str) -> DataFrame:
-    """One row per draw ``j`` in ``[_j0, _j0 + _m)`` with a hashed position in ``[0, domain)``."""
-    return cases.withColumn("_j", F.explode(F.sequence(F.col("_j0"), F.col("_j0") + F.col("_m") - 1))).withColumn(
-        "_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("case_person_id"), F.col("_j")), F.col(domain))
-    )
+def distinct_ranks(key: Column, size: Column, k: int, seed: int) -> Column:
+    """``min(k, size)`` distinct numbers below ``size``, uniform over all such sets and fixed by ``key`` (Floyd's method)."""
+
+    def pick(chosen, last):
+        drawn = F.pmod(F.xxhash64(F.lit(seed), key, last), last + 1)
+        return F.concat(chosen, F.array(F.when(F.array_contains(chosen, drawn), last).otherwise(drawn)))
+
+    return F.aggregate(F.sequence(F.greatest(size - k, F.lit(0)), size - 1), F.array().cast("array<long>"), pick)
 
 
 def risk_set_controls(
-    person: DataFrame,
-    visit_occurrence: DataFrame,
-    cases: DataFrame,
-    ws: Workspace,
-    k: int = 4,
-    seed: int = 42,
-    sparse_share: float = 0.001,
-    max_rounds: int = 200,
+    person: DataFrame, visit_occurrence: DataFrame, cases: DataFrame, ws: Workspace, k: int = 4, seed: int = 42
 ) -> DataFrame:
     """``(case_person_id, index_date, control_person_id, control_rank)`` for every case.
 
     Each case gets ``min(k, risk set size)`` distinct controls, uniformly
-    without replacement from its risk set. Raises ``RuntimeError`` if draws
-    fail to fill every case within ``max_rounds`` rounds.
+    without replacement from its risk set.
     """
-    spark = person.sparkSession
-    intervals = ws.write(at_risk_intervals(person, visit_occurrence, cases), "intervals")
-    indexed = ws.write(dense_positions(intervals, "person_id", seed), "indexed")
-    population = indexed.count()
-    case_rows = cases.filter(F.col("index_date").isNotNull()).select(
-        F.col("person_id").alias("case_person_id"), F.col("index_date").alias("t")
+    intervals = at_risk_intervals(person, visit_occurrence, cases)
+    members = ws.write(block_positions(calendar_blocks(intervals), seed), "block_members")
+    sizes = members.groupBy("level", "block").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.sequence(F.lit(0), F.lit(LEVELS - 1))
+    holding = F.transform(levels, lambda l: F.struct(l.alias("level"), F.floor(_day_number(F.col("t")) / F.pow(F.lit(2), l)).alias("block")))
+    days = cases.filter(F.col("index_date").isNotNull()).select(F.col("index_date").alias("t")).distinct()
+    # One row for each day: its blocks in order, and how many persons stand before each.
+    blocks = days.select("t", F.inline(holding)).join(sizes, ["level", "block"])
+    before = Window.partitionBy("t").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    risk = placed.groupBy("t").agg(F.sum("n").alias("size"), F.collect_list(F.struct("level", "block", "start", "n")).alias("blocks"))
+    wanted = cases.select(F.col("person_id").alias("case_person_id"), F.col("index_date").alias("t")).join(risk, "t")
+    picked = wanted.select(
+        "case_person_id", "t", "blocks", F.posexplode(distinct_ranks(F.col("case_person_id"), F.col("size"), k, seed)).alias("turn", "rank")
     )
-    sizes = ws.write(risk_set_sizes(intervals, case_rows.select("t").distinct()), "risk_sizes")
-    sparse_limit = max(1, int(math.ceil(sparse_share * population)))
-    wanted = ws.write(
-        case_rows.join(sizes, "t").withColumn("need", F.least(F.lit(k).cast("long"), F.col("risk_size")))
-        .filter(F.col("need") > 0),
-        "wanted",
+    block = F.filter("blocks", lambda b: (b["start"] <= F.col("rank")) & (F.col("rank") < b["start"] + b["n"]))[0]
+    found = picked.withColumn("at", block).select(
+        "case_person_id", "t", "turn", F.col("at.level").alias("level"), F.col("at.block").alias("block"), (F.col("rank") - F.col("at.start")).alias("pos")
     )
-    sparse_dates = sizes.filter((F.col("risk_size") > 0) & (F.col("risk_size") < sparse_limit)).select("t")
-    # The sparse dates are distinct calendar days, so this side is bounded by the calendar.
-    local = (
-        intervals.join(F.broadcast(sparse_dates), (F.col("t") >= F.col("entry")) & (F.col("t") <= F.col("end")))
-        .select("t", "person_id")
-    )
-    local = ws.write(
-        local.withColumn("_pos", F.row_number().over(Window.partitionBy("t").orderBy("person_id")) - 1), "local_positions"
-    )
-
-    chosen_parts = []
-    pending = wanted.withColumn("_have", F.lit(0).cast("long")).withColumn("_j0", F.lit(0).cast("long"))
-    for round_no in range(max_rounds):
-        if pending.isEmpty():
-            break
-        short = F.col("need") - F.col("_have")
-        dense = F.col("risk_size") >= sparse_limit
-        ratio = F.lit(float(population)) / F.col("risk_size")
-        draws_needed = F.when(dense, F.ceil(short * ratio * 2) + 8).otherwise(
-            F.ceil(short * (F.log1p(F.col("risk_size").cast("double")) + 1) * 2) + 8
-        )
-        batch = pending.withColumn("_m", draws_needed.cast("long")).withColumn("_domain", F.when(dense, F.lit(population)).otherwise(F.col("risk_size")))
-        dense_hits = (
-            _draws(batch.filter(dense), seed, "_domain")
-            .join(indexed.select(F.col("person_id").alias("control_person_id"), "_pos", "entry", "end"), "_pos")
-            .filter((F.col("t") >= F.col("entry")) & (F.col("t") <= F.col("end")))
-            .select("case_person_id", "t", "control_person_id", "_j")
-        )
-        sparse_hits = (
-            _draws(batch.filter(~dense), seed, "_domain")
-            .join(local.select("t", "_pos", F.col("person_id").alias("control_person_id")), ["t", "_pos"])
-            .select("case_person_id", "t", "control_person_id", "_j")
-        )
-        hits = dense_hits.unionByName(sparse_hits)
-        if chosen_parts:
-            hits = hits.join(ws.read("chosen"), ["case_person_id", "control_person_id"], "left_anti")
-        first = hits.groupBy("case_person_id", "t", "control_person_id").agg(F.min("_j").alias("_j"))
-        ranked = first.join(pending.select("case_person_id", "need", "_have"), "case_person_id").withColumn(
-            "_n", F.row_number().over(Window.partitionBy("case_person_id").orderBy("_j"))
-        )
-        new = ranked.filter(F.col("_have") + F.col("_n") <= F.col("need")).select(
-            "case_person_id", "t", "control_person_id", (F.col("_have") + F.col("_n")).cast("int").alias("control_rank")
-        )
-        new.write.mode("append").parquet(ws.path("chosen"))
-        chosen_parts.append(round_no)
-        have = ws.read("chosen").groupBy("case_person_id").agg(F.count(F.lit(1)).alias("_have"))
-        pending = ws.write(
-            wanted.join(have, "case_person_id", "left")
-            .withColumn("_have", F.coalesce(F.col("_have"), F.lit(0)).cast("long"))
-            .filter(F.col("_have") < F.col("need"))
-            .join(batch.select("case_person_id", (F.col("_j0") + F.col("_m")).alias("_j0")), "case_person_id"),
-            f"pending/round={round_no}",
-        )
-    else:
-        raise RuntimeError(f"risk-set draws did not fill every case in {max_rounds} rounds")
-    if not chosen_parts:
-        return spark.createDataFrame(
-            [], "case_person_id bigint, index_date date, control_person_id bigint, control_rank int"
-        )
-    return ws.read("chosen").select(
-        "case_person_id", F.col("t").alias("index_date"), "control_person_id", "control_rank"
+    return found.join(members, ["level", "block", "pos"]).select(
+        "case_person_id", F.col("t").alias("index_date"), F.col("person_id").alias("control_person_id"), (F.col("turn") + 1).alias("control_rank")
     )

@@ -67,14 +67,10 @@ def standard_name_lookup(concept: DataFrame) -> DataFrame:
     )
 
 
-def concept_names_for(ids: DataFrame, concept: DataFrame, id_col: str, name_col: str, valid_only: bool) -> DataFrame:
-    """The ``(id_col, name_col)`` lookup restricted to the ids present in ``ids``."""
+def concept_names(concept: DataFrame, id_col: str, name_col: str, valid_only: bool) -> DataFrame:
+    """The ``(id_col, name_col)`` lookup over all or only the valid concepts."""
     dim = valid_concepts(concept) if valid_only else concept
-    used = ids.select(F.col(id_col).alias("concept_id")).filter(F.col("concept_id").isNotNull()).distinct()
-    return (
-        dim.join(used, "concept_id", "left_semi")
-        .select(F.col("concept_id").alias(id_col), F.col("concept_name").alias(name_col))
-    )
+    return dim.select(F.col("concept_id").alias(id_col), F.col("concept_name").alias(name_col))
 
 
 def decode_concepts(
@@ -85,14 +81,11 @@ def decode_concepts(
     *,
     required: bool,
     valid_only: bool,
-    ids_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the name of the concept in ``id_col`` as ``name_col``.
 
     ``required`` keeps only rows whose concept exists (inner join); otherwise
-    the name is null when there is no match (left join). The concept table is
-    first pruned to the ids used by ``ids_from`` (default ``df``), which keeps
-    the join side as small as the set of codes in use.
+    the name is null when there is no match (left join).
     """
-    names = concept_names_for(ids_from if ids_from is not None else df, concept, id_col, name_col, valid_only)
+    names = concept_names(concept, id_col, name_col, valid_only)
     return df.join(names, id_col, "inner" if required else "left")
