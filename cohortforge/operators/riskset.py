@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..staging import Workspace
+from .ranking import number_in_groups
 
 LEVELS = 23
 FIRST_DAY = 1 << 20
@@ -62,18 +63,9 @@ def _day_number(date: Column) -> Column:
 
 
 def block_positions(members: DataFrame, seed: int, parts: int = 64) -> DataFrame:
-    """``members`` with ``pos``, counting from 0 in each block.
-
-    Positions are counted in ``parts`` parts of a block and moved by the sizes of the parts before, so a block that holds
-    most persons is counted by many tasks.
-    """
-    parted = members.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), "person_id"), F.lit(parts)))
-    within = F.row_number().over(Window.partitionBy("level", "block", "_part").orderBy("person_id"))
-    before = Window.partitionBy("level", "block").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = parted.groupBy("level", "block", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("level", "block", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    counted = parted.withColumn("_within", within).join(offsets, ["level", "block", "_part"])
-    return counted.select("level", "block", "person_id", (F.col("_before") + F.col("_within") - 1).alias("pos"))
+    """``members`` with ``pos``, counting from 0 in each block."""
+    part = F.pmod(F.xxhash64(F.lit(seed), "person_id"), F.lit(parts))
+    return number_in_groups(members, ["level", "block"], part, ["person_id"], "pos")
 
 
 def distinct_ranks(key: Column, size: Column, k: int, seed: int) -> Column:

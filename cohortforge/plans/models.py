@@ -9,18 +9,21 @@ with dots or spaces out of the ML column resolver. Absent conditions count as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AFIB_ROOT
 from ..operators import pivot as pivot_ops
 from ..operators import vocabulary as vocab_ops
 from ..operators.features import LAB_PANEL, panel_name
+from ..operators.ranking import number_in_groups
 from ..staging import Workspace
 from ..tables import Tables
 from .omop import OmopCohort
@@ -218,45 +221,34 @@ def propensity_scores(filtered: DataFrame, labs: list[str]) -> DataFrame:
     return score(model, design).select("subject_id", LABEL, "score")
 
 
-def match_on_score(scored: DataFrame, caliper_sd: float = 0.2, salt_buckets: int = 64) -> DataFrame:
-    """1:1 case-control pairs within calipers of the logit of the score.
+def match_on_score(scored: DataFrame, ws: Workspace, caliper_sd: float = 0.2, passes: int = 4, parts: int = 64) -> DataFrame:
+    """1:1 case-control pairs whose scores' logits differ by at most a caliper of ``caliper_sd`` standard deviations.
 
-    Scores are cut into bins ``caliper_sd`` standard deviations of the logit
-    wide; inside a bin every case is paired with a distinct control until one
-    side runs out, which is the largest 1:1 matching the bin allows. Ranks in
-    a bin are computed per salt bucket and offset by the bucket counts before
-    it, so a bin holding a third of all rows is still ranked by many tasks;
-    pairs are then an equi-join on (bin, rank), one case to one control.
+    Scores are cut into bins one caliper wide; inside a bin every case is paired with a distinct control until one
+    side runs out. Those left over are tried again in the next pass, whose bins begin ``1 / passes`` of a caliper further on.
+    In the end no case and control closer than ``1 - 1 / passes`` calipers are both left over. Each pass is a written table.
     """
     eps = 1e-12
     logit = F.log((F.col("score") + eps) / (F.lit(1.0) - F.col("score") + eps))
-    with_logit = scored.withColumn("_logit", logit)
-    sd = with_logit.agg(F.stddev_samp("_logit")).first()[0] or 0.0
+    left = ws.write(scored.select("subject_id", LABEL, "score").withColumn("_logit", logit), "scored")
+    sd = left.agg(F.stddev_samp("_logit")).first()[0] or 0.0
     width = caliper_sd * sd if sd > 0 else 1.0
-    binned = with_logit.withColumn("_bin", F.floor(F.col("_logit") / F.lit(width)).cast("bigint")).withColumn(
-        "_salt", F.pmod(F.xxhash64("subject_id"), F.lit(salt_buckets))
-    )
-    local = binned.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bin", LABEL, "_salt").orderBy("_logit", "subject_id"))
-    )
-    sizes = binned.groupBy("_bin", LABEL, "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy("_bin", LABEL).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    ranked = local.join(offsets, ["_bin", LABEL, "_salt"]).withColumn("_rank", F.col("_offset") + F.col("_local"))
-    cases = ranked.filter(F.col(LABEL) == 1).select(
-        "_bin", "_rank", F.col("subject_id").alias("case_subject_id"), F.col("score").alias("case_score")
-    )
-    controls = ranked.filter(F.col(LABEL) == 0).select(
-        "_bin", "_rank", F.col("subject_id").alias("control_subject_id"), F.col("score").alias("control_score")
-    )
-    return cases.join(controls, ["_bin", "_rank"]).select(
-        F.col("_bin").alias("caliper_bin"), "case_subject_id", "control_subject_id", "case_score", "control_score"
-    )
+    found = []
+    for i in range(passes):
+        binned = left.withColumn("_bin", F.floor(F.col("_logit") / F.lit(width) + F.lit(i / passes)))
+        part = F.pmod(F.xxhash64("subject_id"), F.lit(parts))
+        ranked = number_in_groups(binned, ["_bin", LABEL], part, ["_logit", "subject_id"], "_rank")
+        side = lambda label, name: ranked.filter(F.col(LABEL) == label).select(
+            "_bin", "_rank", F.col("subject_id").alias(f"{name}_subject_id"), F.col("score").alias(f"{name}_score")
+        )
+        pairs = side(1, "case").join(side(0, "control"), ["_bin", "_rank"]).select(
+            F.lit(i + 1).alias("matching_pass"), "case_subject_id", "control_subject_id", "case_score", "control_score"
+        )
+        found.append(ws.write(pairs, f"pairs-{i}"))
+        if i + 1 < passes:
+            taken = found[-1].select(F.explode(F.array("case_subject_id", "control_subject_id")).alias("subject_id"))
+            left = ws.write(left.join(taken, "subject_id", "left_anti"), f"left-{i}")
+    return reduce(DataFrame.union, found)
 
 
 def propensity_score_matching(spark: SparkSession, source_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
@@ -265,5 +257,5 @@ def propensity_score_matching(spark: SparkSession, source_dir: str, n: int = 100
     c.run()
     filtered = c.stage_filtered()
     labs = pivot_ops.byte_order(set(LAB_PANEL.values()))
-    return match_on_score(propensity_scores(filtered, labs))
+    return match_on_score(propensity_scores(filtered, labs), c.ws.sub("matching"))
 

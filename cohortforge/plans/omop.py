@@ -22,6 +22,7 @@ from ..operators import pivot as pivot_ops
 from ..operators import profile as profile_ops
 from ..operators import sketches
 from ..operators import vocabulary as vocab_ops
+from ..sources.vocabulary_store import read_vocabulary_table
 from ..staging import Workspace
 from ..tables import Tables
 
@@ -207,6 +208,26 @@ def patient_index(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -
     return _cohort(spark, source_dir, root, "patient-index").stage_patient_index()
 
 
+def vocabulary_update_impact(
+    spark: SparkSession, source_dir: str, store_dir: str, old_version: str, new_version: str, root: int = AFIB_ROOT
+) -> DataFrame:
+    """Persons whose case status or index date differs between two versions of a vocabulary store.
+
+    The patient index is built from each version. A person missing from one of the two has nulls there.
+    """
+
+    def index(version: str, side: str) -> DataFrame:
+        given = {name: read_vocabulary_table(spark, store_dir, name, version) for name in ("concept", "concept_ancestor")}
+        cohort = OmopCohort(Tables(spark, source_dir, given), Workspace.fresh(spark, f"patient-index-{side}"), root)
+        return cohort.stage_patient_index().select(
+            "person_id", F.col("is_target").alias(f"{side}_is_target"), F.col("index_date").alias(f"{side}_index_date")
+        )
+
+    both = index(old_version, "old").join(index(new_version, "new"), "person_id", "full")
+    same = F.col("old_is_target").eqNullSafe(F.col("new_is_target")) & F.col("old_index_date").eqNullSafe(F.col("new_index_date"))
+    return both.filter(~same).select("person_id", "old_is_target", "new_is_target", "old_index_date", "new_index_date")
+
+
 def target_labels(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
     """Binary label per indexed person, staged after the patient index."""
     c = _cohort(spark, source_dir, root, "target-labels")

@@ -5,11 +5,12 @@ The persons, labels and scores here are made up for the test.
 
 import math
 import random
-from collections import Counter
+from statistics import stdev
 
 from pyspark.sql import functions as F
 
 from cohortforge.plans import models
+from cohortforge.staging import Workspace
 
 
 def test_risk_model_separates_a_planted_signal_on_holdout(spark):
@@ -36,7 +37,7 @@ def test_risk_model_separates_a_planted_signal_on_holdout(spark):
     assert auc > 0.9
 
 
-def test_matching_pairs_within_bins_and_uses_everyone_once(spark):
+def test_matching_leaves_no_close_case_and_control(spark):
     rng = random.Random(9)
     rows = []
     for s in range(1, 801):
@@ -44,22 +45,17 @@ def test_matching_pairs_within_bins_and_uses_everyone_once(spark):
         score = min(0.99, max(0.01, rng.betavariate(2 + 3 * label, 5)))
         rows.append((s, label, score))
     scored = spark.createDataFrame(rows, "subject_id bigint, target_ecg_afib int, score double")
-    pairs = models.match_on_score(scored, caliper_sd=0.2).collect()
+    pairs = models.match_on_score(scored, Workspace.fresh(spark, "matching-test"), caliper_sd=0.2, passes=4).collect()
 
     logits = {s: math.log((p + 1e-12) / (1 - p + 1e-12)) for s, _, p in rows}
-    mean = sum(logits.values()) / len(logits)
-    sd = math.sqrt(sum((v - mean) ** 2 for v in logits.values()) / (len(logits) - 1))
-    width = 0.2 * sd
+    width = 0.2 * stdev(logits.values())
     label = {s: y for s, y, _ in rows}
-    bins = {s: math.floor(v / width) for s, v in logits.items()}
-    cases = Counter(bins[s] for s in bins if label[s] == 1)
-    controls = Counter(bins[s] for s in bins if label[s] == 0)
-    expected = sum(min(cases[b], controls[b]) for b in cases)
-
-    assert len(pairs) == expected
-    used_cases = [p.case_subject_id for p in pairs]
-    used_controls = [p.control_subject_id for p in pairs]
-    assert len(set(used_cases)) == len(used_cases) and len(set(used_controls)) == len(used_controls)
+    used = [s for p in pairs for s in (p.case_subject_id, p.control_subject_id)]
+    assert len(set(used)) == len(used)
     for p in pairs:
         assert label[p.case_subject_id] == 1 and label[p.control_subject_id] == 0
-        assert bins[p.case_subject_id] == bins[p.control_subject_id] == p.caliper_bin
+        assert abs(logits[p.case_subject_id] - logits[p.control_subject_id]) <= width
+    left = set(logits) - set(used)
+    gaps = [abs(logits[a] - logits[b]) for a in left if label[a] for b in left if not label[b]]
+    assert min(gaps) > 0.75 * width
+    assert {p.matching_pass for p in pairs} > {1}
