@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -130,13 +131,16 @@ def main_text(page: str) -> str:
     first = [b.clearly_text() for b in blocks]
     # Blocks that their element marks as boilerplate say nothing about what stands beside them.
     decided = [i for i, b in enumerate(blocks) if first[i] is not None and not b.boilerplate]
+    of_part: dict[int, list[int]] = {}
+    for i in decided:
+        of_part.setdefault(blocks[i].part, []).append(i)
     kept = []
     for i, block in enumerate(blocks):
         is_text = first[i]
         if is_text is None:
-            near = [j for j in decided if blocks[j].part == block.part]
-            if not near and not block.in_article:
-                near = decided
+            near = of_part.get(block.part, [] if block.in_article else decided)
+            after = bisect(near, i)
+            near = near[max(after - 1, 0) : after + 1]
             # Of two at the same distance a heading goes with what follows it, other blocks with what precedes them.
             nearest = min(near, key=lambda j: (abs(j - i), (j < i) == block.heading), default=None)
             is_text = first[nearest] if nearest is not None else True
