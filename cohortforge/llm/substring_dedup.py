@@ -9,6 +9,8 @@ share theirs, so one row carries a run of about eight windows through the shuffl
 Repeats inside one slice of the input are resolved before the shuffle, so a passage that a third of all
 texts share sends one row per slice, not one per text. Rows of a seed are then read in order of id and
 position, and a window seen before is a repeat; a task keeps only the windows of the seed it is reading.
+Five words that very many texts share, each followed by words of its own, would make one seed of as many windows. Such seeds
+are found first, and their windows are dealt out by their whole hashes instead.
 
 Rows: null or empty texts have no words and stay. A null id counts as smaller than any other. Rows with
 the same id and text are one document: what is removed from one is removed from each. Texts shorter than
@@ -32,6 +34,11 @@ SEED_WORDS = 5
 HASH_BYTES = 6
 """Bytes of each window's hash that are sent; windows are only compared with others of the same 64-bit seed."""
 
+COMMON_SHARE = 5e-5
+"""Seeds that at least this share of all windows has are common; so there are at most 20,000 of them."""
+COMMON_WINDOWS = 10_000
+"""Seeds of fewer windows than this are never worth splitting."""
+
 _RUNS = "seed long, id long, text_key long, start int, n int, hashes binary"
 
 
@@ -59,10 +66,45 @@ def _first_seen(keys: np.ndarray) -> np.ndarray:
     return first[inverse]
 
 
-def _window_runs(window: int):
+def _hashed_windows(words: Words, over_words: RollingHash, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, text, hash and seed of every window."""
+    at, text = windows(words.first, window)
+    if not len(at):
+        return at, text, np.empty(0, np.uint64), np.empty(0, np.uint64)
+    seed_words = min(SEED_WORDS, window)
+    every = np.arange(len(words.hash) - seed_words + 1)
+    seed = _sliding_min(over_words.spans(words.hash, every, every + seed_words), window - seed_words + 1)[at]
+    return at, text, over_words.spans(words.hash, at, at + window), seed
+
+
+def _frequent_seeds(window: int):
+    """The seeds that at least ``COMMON_SHARE`` of a slice's windows have, and under a null seed the number of windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
+        for part in text_slices(batches):
+            _, _, whole, seed = _hashed_windows(Words(part.column("text"), over_bytes), over_words, window)
+            # Repeats of a window inside a slice stay there.
+            own, counts = np.unique(seed[np.unique(whole, return_index=True)[1]], return_counts=True)
+            often = counts >= max(2, COMMON_SHARE * len(whole))
+            seeds = pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(own[often].view(np.int64))])
+            yield pa.RecordBatch.from_arrays([seeds, pa.array(np.concatenate(([len(whole)], counts[often])))], names=["seed", "n"])
+
+    return run
+
+
+def common_seeds(texts: DataFrame, window: int, least: int = COMMON_WINDOWS) -> np.ndarray:
+    """Sorted seeds of at least ``least`` windows that ``2 * COMMON_SHARE`` of all windows have; some rarer ones may be among them."""
+    counts = texts.mapInArrow(_frequent_seeds(window), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    # No more seeds than this can have the share, so the limit leaves none out.
+    rows = counts.where(F.col("seed").isNull() | (F.col("n") >= least)).orderBy(F.col("seed").isNotNull(), F.desc("n")).limit(int(1 / COMMON_SHARE) + 1).collect()
+    found = [r.seed for r in rows[1:] if r.n >= COMMON_SHARE * rows[0].n]
+    return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
+
+
+def _window_runs(window: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
-        seed_words = min(SEED_WORDS, window)
         for part in text_slices(batches):
             ids = part.column("id").fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
             keys = part.column("text_key").to_numpy(zero_copy_only=False)
@@ -72,12 +114,12 @@ def _window_runs(window: int):
             order = order[~same]
             ids, keys = ids[order], keys[order]
             words = Words(part.column("text").take(pa.array(order)), over_bytes)
-            at, text = windows(words.first, window)
+            at, text, whole, seed = _hashed_windows(words, over_words, window)
             if not len(at):
                 continue
-            whole = over_words.spans(words.hash, at, at + window)
-            every = np.arange(len(words.hash) - seed_words + 1)
-            seed = _sliding_min(over_words.spans(words.hash, every, every + seed_words), window - seed_words + 1)[at]
+            if len(common):
+                place = np.minimum(np.searchsorted(common, seed), len(common) - 1)
+                seed = np.where(common[place] == seed, whole, seed)
             repeated = _first_seen(whole) != np.arange(len(whole))
             offset = (at - words.first[text]).astype(np.int32)
 
@@ -151,15 +193,18 @@ def _repeated_runs(window: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, common_windows: int = COMMON_WINDOWS
+) -> DataFrame:
     """Word spans ``[start, end)`` to remove: ``id``, ``text_key`` (a hash of the text), ``spans``.
 
-    Spans of one text may overlap; texts without repeats have no row.
+    Spans of one text may overlap; texts without repeats have no row. Seeds of fewer than
+    ``common_windows`` windows are never split.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
-    runs = texts.mapInArrow(_window_runs(window), _RUNS)
+    runs = texts.mapInArrow(_window_runs(window, common_seeds(texts.select("text"), window, common_windows)), _RUNS)
     ordered = runs.repartition("seed").sortWithinPartitions("seed", "id", "text_key", "start")
     spans = ordered.mapInArrow(_repeated_runs(window), "id long, text_key long, start int, end int")
     return spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

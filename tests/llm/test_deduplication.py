@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortforge.llm.components import connected_components
 from cohortforge.llm.simhash import keep_one_per_group, near_duplicate_groups, near_links
 from cohortforge.llm.spot_signatures import likeness, near_duplicates, signatures
-from cohortforge.llm.substring_dedup import remove_repeats
+from cohortforge.llm.substring_dedup import common_seeds, remove_repeats, repeated_spans
 from cohortforge.staging import Workspace
 
 from .helpers import documents, odd_documents, sentence
@@ -41,6 +41,17 @@ def test_repeats_are_cut_as_by_brute_force(spark):
         assert all(r["__n_removed"] == r["__n_words"] - len(r.text.split()) for r in got)
 
 
+def test_common_seeds_are_split_without_a_change(spark):
+    rng = random.Random(2)
+    # Every text holds the same six words between words of its own, and some hold the same passage.
+    passage = sentence(rng, 30)
+    texts = [f"{sentence(rng, 25)} in the middle of the night {sentence(rng, 25)} {passage if i % 3 else ''}" for i in range(200)]
+    docs = documents(spark, texts).repartition(5)
+    assert len(common_seeds(docs.select("text"), 20, least=200)) > 0
+    find = lambda least: sorted((r.id, sorted({i for s in r.spans for i in range(s.start, s.end)})) for r in repeated_spans(docs, common_windows=least).collect())
+    assert find(1) == find(200) == find(10**9) and len(find(1)) > 100
+
+
 def test_repeats_in_odd_rows(spark):
     got = remove_repeats(odd_documents(spark), keep_layout=True)
     rows = Counter((r.doc_id, (r.text or "")[:30]) for r in got.collect())
