@@ -34,10 +34,12 @@ SEED_WORDS = 5
 HASH_BYTES = 6
 """Bytes of each window's hash that are sent; windows are only compared with others of the same 64-bit seed."""
 
-COMMON_SHARE = 5e-5
-"""Seeds that at least this share of all windows has are common; so there are at most 20,000 of them."""
-COMMON_WINDOWS = 10_000
-"""Seeds of fewer windows than this are never worth splitting."""
+COMMON_SHARE = 1e-5
+"""Seeds that at least this share of all windows has are common; so there are at most 100,000 of them."""
+COMMON_WINDOWS = 20_000
+"""Seeds of fewer windows than this are not worth splitting."""
+COUNTED_BITS = 7
+"""To find common seeds, one window in ``2 ** COUNTED_BITS`` is counted. What is removed doesn't depend on it."""
 
 _RUNS = "seed long, id long, text_key long, start int, n int, hashes binary"
 
@@ -77,27 +79,26 @@ def _hashed_windows(words: Words, over_words: RollingHash, window: int) -> tuple
     return at, text, over_words.spans(words.hash, at, at + window), seed
 
 
-def _frequent_seeds(window: int):
-    """The seeds that at least ``COMMON_SHARE`` of a slice's windows have, and under a null seed the number of windows."""
+def _counted_seeds(window: int):
+    """How many of a slice's counted windows have each seed, and under a null seed how many there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
         for part in text_slices(batches):
             _, _, whole, seed = _hashed_windows(Words(part.column("text"), over_bytes), over_words, window)
-            # Repeats of a window inside a slice stay there.
-            own, counts = np.unique(seed[np.unique(whole, return_index=True)[1]], return_counts=True)
-            often = counts >= max(2, COMMON_SHARE * len(whole))
-            seeds = pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(own[often].view(np.int64))])
-            yield pa.RecordBatch.from_arrays([seeds, pa.array(np.concatenate(([len(whole)], counts[often])))], names=["seed", "n"])
+            own, counts = np.unique(seed[whole >> np.uint64(64 - COUNTED_BITS) == 0], return_counts=True)
+            seeds = pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(own.view(np.int64))])
+            yield pa.RecordBatch.from_arrays([seeds, pa.array(np.concatenate(([counts.sum()], counts)).astype(np.int64))], names=["seed", "n"])
 
     return run
 
 
 def common_seeds(texts: DataFrame, window: int, least: int = COMMON_WINDOWS) -> np.ndarray:
-    """Sorted seeds of at least ``least`` windows that ``2 * COMMON_SHARE`` of all windows have; some rarer ones may be among them."""
-    counts = texts.mapInArrow(_frequent_seeds(window), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    """Sorted seeds that about ``COMMON_SHARE`` of all windows have, and ``least`` windows at least."""
+    counts = texts.mapInArrow(_counted_seeds(window), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    often = counts.where(F.col("seed").isNull() | (F.col("n") >= least / 2**COUNTED_BITS))
     # No more seeds than this can have the share, so the limit leaves none out.
-    rows = counts.where(F.col("seed").isNull() | (F.col("n") >= least)).orderBy(F.col("seed").isNotNull(), F.desc("n")).limit(int(1 / COMMON_SHARE) + 1).collect()
+    rows = often.orderBy(F.col("seed").isNotNull(), F.desc("n")).limit(int(1 / COMMON_SHARE) + 1).collect()
     found = [r.seed for r in rows[1:] if r.n >= COMMON_SHARE * rows[0].n]
     return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
 
