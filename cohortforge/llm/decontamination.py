@@ -1,14 +1,18 @@
 """Finding benchmark items that leaked into training texts, word for word or edited.
 
-Runs of four words of an item are its *seeds*. A seed counts only if it is rare: if its words, drawn at the
-rates they have over the whole corpus, would form it less than once in ``1 / MOST_BY_CHANCE`` places. Where a
-text holds a rare seed, the words around it are aligned with the item by Smith-Waterman (match +1, mismatch and
-gap -1); the score is that of the best local alignment over the item's number of words.
+An item and a text are aligned by Smith-Waterman over their words (match +1, mismatch and gap -1); the score is that of
+the best local alignment over the item's number of words. An alignment must also score ``LEAST_WORDS`` at least, so
+that two or three common words in a row are no leak of a short item.
+
+Only places where such an alignment can be are aligned, and none of them is left out: an alignment of score ``s`` has at
+most one run of matches more than it has edits, so ``s - 1`` pairs of neighbouring words at least are the same in both,
+and with an item of ``n`` words it spans ``2 * n - s`` words of the text at most. Where a text has fewer of the item's pairs
+that close together, the item isn't there. What is found in a text therefore doesn't depend on the other texts.
 
 The items are taken in blocks of at most ``BLOCK_CHARS`` characters, each sent along with the tasks, so texts are
 never shuffled and any number of items can be tested. Words are compared in lower case.
 
-Rows: null or empty texts match nothing, neither do items of fewer than four words. Equal items each match.
+Rows: null or empty texts match nothing, neither do items of fewer than ``LEAST_WORDS`` words. Equal items each match.
 Other columns pass through unchanged.
 """
 
@@ -25,10 +29,11 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from .arrow_text import BYTE_BASE, WORD_BASE, RollingHash, Words, ship_by_value, text_slices, windows
 
-SEED_WORDS = 4
-MOST_BY_CHANCE = 1e-7
+LEAST_WORDS = 4
 LEAST_SCORE = 0.4
 BLOCK_CHARS = 4_000_000
+PAIRS_AT_ONCE = 2_000_000
+"""Pairs of words shared by a slice of texts and some items that are held at once, which bounds a task's memory."""
 
 
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
@@ -54,24 +59,8 @@ def _lookup(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return at[hit], place[hit]
 
 
-def _count_words(vocabulary: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts, total = RollingHash(BYTE_BASE), np.zeros(len(vocabulary), dtype=np.int64), 0
-        for part in text_slices(batches):
-            words = Words(pc.utf8_lower(part.column("text")), hasher)
-            total += len(words.hash)
-            if len(words.hash):
-                counts += np.bincount(_lookup(vocabulary, words.hash)[1], minlength=len(vocabulary))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(([-1], found))), pa.array(np.concatenate(([total], counts[found])))], names=["word", "n"]
-        )
-
-    return run
-
-
 def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Score of the best local alignment of two word sequences, and the end of its words in ``text``."""
+    """Score of the best local alignment of two word sequences, and the end of its words in ``text``; the first of equals."""
     steps = np.arange(len(text) + 1)
     above, best, best_end = np.zeros(len(text) + 1, dtype=np.int64), 0, 0
     for word in item:
@@ -85,35 +74,72 @@ def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, best_end
 
 
-def _matches(items: list[tuple[int | None, np.ndarray]], seeds: np.ndarray, owners: np.ndarray, offsets: np.ndarray, least: float, into: str):
-    """``owners`` and ``offsets`` give the item and the place in it of each of the sorted ``seeds``."""
+class _Items:
+    """Items of ``LEAST_WORDS`` words or more, and the distinct pairs of neighbouring words of each."""
+
+    def __init__(self, block: list[tuple[int | None, str]], least_score: float):
+        words = Words(pc.utf8_lower(pa.array([x for _, x in block], pa.large_string())), RollingHash(BYTE_BASE))
+        long_enough = np.flatnonzero(np.diff(words.first) >= LEAST_WORDS)
+        self.ids = [block[i][0] for i in long_enough]
+        self.words = [words.hash[words.first[i] : words.first[i + 1]] for i in long_enough]
+        self.length = np.diff(words.first)[long_enough]
+        self.least = np.maximum(np.ceil(least_score * self.length - 1e-9).astype(np.int64), LEAST_WORDS)
+        self.span = np.maximum(2 * self.length - self.least, 0)
+        at, owner = windows(np.concatenate(([0], np.cumsum(self.length))), 2)
+        joined = np.concatenate([*self.words, np.empty(0, dtype=np.uint64)])
+        self.pairs, pair = np.unique(RollingHash(WORD_BASE).spans(joined, at, at + 2), return_inverse=True)
+        self.owner, self.pair = np.divmod(np.unique(owner * len(self.pairs) + pair), len(self.pairs))
+
+    def places(self, words: Words, pair_hash: np.ndarray, at: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and the first and last word of every stretch where the item may stand. ``pair_hash`` belongs to
+        the pairs of words that start at ``at`` in ``text``."""
+        hit, pair = _lookup(self.pairs, pair_hash)
+        hit = hit[np.argsort(pair, kind="stable")]
+        count = np.bincount(pair, minlength=len(self.pairs))
+        begin, count = (np.cumsum(count) - count)[self.pair], count[self.pair]
+        # Texts stand further apart than two spans, and so do items.
+        apart = 2 * int(self.span.max()) + 1
+        text_at = words.first + np.arange(len(words.first)) * apart
+        total = int(text_at[-1]) + apart
+        edge = np.searchsorted(self.owner, np.arange(len(self.ids) + 1))
+        upto = np.concatenate(([0], np.cumsum(count)))[edge]
+        start = end = 0
+        while end < len(self.ids):
+            # All pairs of an item together; each is at most once at a word of the texts.
+            start, end = end, max(end + 1, int(np.searchsorted(upto, upto[end] + PAIRS_AT_ONCE, "right")) - 1)
+            some = slice(edge[start], edge[end])
+            n = count[some]
+            which = hit[np.repeat(begin[some], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+            place = np.sort(np.repeat(self.owner[some], n) * total + at[which] + text[which] * apart)
+            item = place // total
+            full = np.arange(len(place)) + self.least[item] - 2
+            inside = full < len(place)
+            first = np.flatnonzero(inside)[place[full[inside]] - place[inside] <= self.span[item[inside]] - 2]
+            item, place = item[first], place[first]
+            # Stretches that overlap are aligned as one.
+            new = np.flatnonzero(np.diff(place, prepend=-total) > 2 * self.span[item])
+            for a, b in zip(new, np.append(new[1:], len(place)) - 1):
+                which = int(item[a])
+                low, high, span = int(place[a]) - which * total, int(place[b]) - which * total, int(self.span[which])
+                doc = int(np.searchsorted(text_at, low, "right")) - 1
+                yield doc, which, max(int(words.first[doc]), low - doc * apart - span), min(int(words.first[doc + 1]), high - doc * apart + span)
+
+
+def _matches(items: _Items, into: str):
     span_type = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int32())]))
-    lengths = np.array([len(words) for _, words in items])
-    low, high = np.searchsorted(seeds, seeds, "left"), np.searchsorted(seeds, seeds, "right")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
         for part in text_slices(batches, "__text"):
             words = Words(pc.utf8_lower(part.column("__text")), over_bytes)
-            at, text = windows(words.first, SEED_WORDS)
-            found: dict[int, dict[int, tuple[float, int]]] = {}
-            if len(at):
-                hit, place = _lookup(seeds, over_words.spans(words.hash, at, at + SEED_WORDS))
-                # A seed may stand in several items, or several times in one.
-                times = (high - low)[place]
-                each = np.repeat(low[place], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                hit = np.repeat(hit, times)
-                item, begin = owners[each], at[hit] - offsets[each]
-                # One alignment for all seeds that put the item at about the same place of a text.
-                tries = np.unique(np.stack([text[hit], item, begin // lengths[item]]), axis=1, return_index=True)[1] if len(hit) else []
-                for k in tries:
-                    doc, which, start, size = int(text[hit[k]]), int(item[k]), int(begin[k]), int(lengths[item[k]])
-                    a, b = max(int(words.first[doc]), start - size // 2), min(int(words.first[doc + 1]), start + size + size // 2)
-                    score, end = smith_waterman(items[which][1], words.hash[a:b])
-                    if score >= least * size:
-                        own = found.setdefault(doc, {})
-                        own[which] = max(own.get(which, (0.0, 0)), (score / size, a + end - int(words.first[doc])))
-            result = [[{"item_id": items[w][0], "score": s, "end_word": e} for w, (s, e) in sorted(found.get(d, {}).items())] for d in range(part.num_rows)]
+            at, text = windows(words.first, 2)
+            found: dict[int, dict[int, tuple[int, int]]] = {}
+            for doc, which, a, b in items.places(words, over_words.spans(words.hash, at, at + 2), at, text) if len(at) else ():
+                score, end = smith_waterman(items.words[which], words.hash[a:b])
+                own = found.setdefault(doc, {})
+                if score >= items.least[which] and score > own.get(which, (0, 0))[0]:
+                    own[which] = score, a + end - int(words.first[doc])
+            result = [[{"item_id": items.ids[w], "score": s / len(items.words[w]), "end_word": e} for w, (s, e) in sorted(found.get(d, {}).items())] for d in range(part.num_rows)]
             names = part.schema.names
             before = part.column(names.index(into)).to_pylist()
             yield part.set_column(names.index(into), into, pa.array([x + y for x, y in zip(before, result)], span_type))
@@ -131,30 +157,13 @@ def benchmark_matches(
     into: str = "matches",
 ) -> DataFrame:
     """``docs`` with an array column ``into`` of the items found in each text: ``item_id``, ``score`` (0 to 1) and
-    ``end_word``, the number of words of the text up to the end of the best alignment."""
-    texts = docs.select(F.col(text_col).alias("text"))
+    ``end_word``, the number of words of the text up to the end of the best alignment, the first if several are equal."""
     nothing = F.array().cast("array<struct<item_id:long,score:double,end_word:int>>")
     out = docs.withColumnRenamed(text_col, "__text").withColumn(into, nothing)
-    over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
     for block in _blocks(items, item_id_col, item_text_col):
-        words = Words(pc.utf8_lower(pa.array([x for _, x in block], pa.large_string())), over_bytes)
-        at, owner = windows(words.first, SEED_WORDS)
-        if not len(at):
-            continue
-        vocabulary = np.unique(words.hash)
-        counted = texts.mapInArrow(_count_words(vocabulary), "word long, n long").groupBy("word").agg(F.sum("n"))
-        rate = np.zeros(len(vocabulary) + 1)
-        for word, n in counted.collect():  # one row for each word of the block at most
-            rate[word] = n
-        rate = rate[:-1] / max(rate[-1], 1)
-        of_word = rate[np.searchsorted(vocabulary, words.hash)]
-        rare = np.prod([of_word[at + k] for k in range(SEED_WORDS)], axis=0) <= MOST_BY_CHANCE
-        at, owner = at[rare], owner[rare]
-        seeds = over_words.spans(words.hash, at, at + SEED_WORDS)
-        order = np.argsort(seeds, kind="stable")
-        if len(order):
-            own = [(item, words.hash[words.first[i] : words.first[i + 1]]) for i, (item, _) in enumerate(block)]
-            out = out.mapInArrow(_matches(own, seeds[order], owner[order], (at - words.first[owner])[order], least_score, into), out.schema)
+        own = _Items(block, least_score)
+        if own.ids:
+            out = out.mapInArrow(_matches(own, into), out.schema)
     return out.withColumnRenamed("__text", text_col)
 
 

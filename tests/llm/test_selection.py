@@ -69,6 +69,18 @@ def test_leaked_and_edited_items_are_found(spark):
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_are_found_however_common_their_words_are(spark):
+    rng = random.Random(4)
+    items = [sentence(rng, n, "q") for n in (4, 16, 16, 40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    alone = documents(spark, [items[1]])
+    assert [m.item_id for m in benchmark_matches(alone, benchmark).first().matches] == [1]
+    # Copies of one item hold most of the words.
+    docs = documents(spark, [items[2]] * 60 + [sentence(rng, 300), items[0], f"{items[3]} {items[2]}"])
+    found = [{m.item_id: (m.score, m.end_word) for m in r.matches} for r in benchmark_matches(docs, benchmark).orderBy("doc_id").collect()]
+    assert found == [{2: (1.0, 16)}] * 60 + [{}, {0: (1.0, 4)}, {2: (1.0, 56), 3: (1.0, 40)}]
+
+
 def test_targets_share_the_total_and_keep_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), ("d", 1000), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
