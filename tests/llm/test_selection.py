@@ -81,6 +81,17 @@ def test_items_are_found_however_common_their_words_are(spark):
     assert found == [{2: (1.0, 16)}] * 60 + [{}, {0: (1.0, 4)}, {2: (1.0, 56), 3: (1.0, 40)}]
 
 
+def test_short_items_are_found_with_changed_words_everywhere(spark):
+    rng = random.Random(6)
+    items = [sentence(rng, 16, "q") for _ in range(4)]
+    # Every fourth word is another one, so nowhere are four words in a row unchanged.
+    edited = [" ".join("new" if k % 4 == 3 else w for k, w in enumerate(x.split())) for x in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"{sentence(rng, 100)} {x} {sentence(rng, 100)}" for x in edited])
+    found = benchmark_matches(docs, benchmark).orderBy("doc_id").collect()
+    assert [[(m.item_id, m.score) for m in r.matches] for r in found] == [[(i, 9 / 16)] for i in range(4)]
+
+
 def test_targets_share_the_total_and_keep_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), ("d", 1000), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
