@@ -5,6 +5,10 @@ forms, notices, adverts or comments and blocks made of links are boilerplate; bl
 are text. The second pass gives every other block, short or without common words, the label of the nearest decided one in
 the same part of the page; where nothing is decided in an ``article`` or ``main`` element, its blocks are text.
 
+What stands around an ``article`` or ``main`` says nothing about it, as wrappers of whole pages have names like those of
+their sidebars; only in comments, asides, menus and footers it is boilerplate, too. A form around an ``article`` or ``main``, or
+around most of the page's text, isn't a form to fill in but holds the page.
+
 Rows: null and empty pages have an empty text. Unclosed tags and comments, stray closing tags and unknown character
 references are taken as browsers do. Other columns pass through unchanged.
 """
@@ -41,10 +45,15 @@ COMMON_WORDS = frozenset(
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr del".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BOILERPLATE = frozenset("nav footer aside form menu dialog button select".split())
+_BOILERPLATE = frozenset("nav footer aside menu dialog button select".split())
 _HINT = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
+# Names of elements whose articles are boilerplate, too.
+_ASIDE = re.compile(r"(?<![a-z])(comments?|disqus|related)(?![a-z])|(?<!\S)(sidebar|complementary)(?!\S)")
+# Names that say what an element has beside its text, and in articles those of the headline.
+_HAS = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*")
+_HEADLINE = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])")
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -59,6 +68,7 @@ class Block:
     in_article: bool
     boilerplate: bool
     heading: bool
+    form: int = 0
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -74,9 +84,9 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
-    # Open elements: tag, part of the page, in an article, boilerplate.
-    opened: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-    out, parts, links, heading = [], 0, 0, False
+    # Open elements: tag, part of the page, in an article, boilerplate, boilerplate with its articles, form.
+    opened: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
+    out, parts, links, heading, forms, page_forms = [], 0, 0, False, 0, set()
     block = Block(0, False, False, False)
 
     def add(text: str) -> None:
@@ -90,8 +100,8 @@ def blocks_of(page: str) -> list[Block]:
         block.text = " ".join("".join(block.pieces).split())
         if block.text:
             out.append(block)
-        _, part, in_article, boilerplate = opened[-1]
-        return Block(part, in_article, boilerplate, heading)
+        _, part, in_article, boilerplate, _, form = opened[-1]
+        return Block(part, in_article, boilerplate, heading, form)
 
     at = 0
     for found in _MARKUP.finditer(page):
@@ -112,16 +122,28 @@ def blocks_of(page: str) -> list[Block]:
                     del opened[depth:]
                     break
         elif tag not in _VOID and tag not in ("p", "html", "body"):
-            _, part, in_article, boilerplate = opened[-1]
-            hints = " ".join("".join(x) for x in _ATTRIBUTES.findall(found[4])).lower()
-            boilerplate |= tag in _BOILERPLATE or tag == "header" and not in_article or tag not in ("article", "main") and bool(_HINT.search(hints))
+            _, part, in_article, boilerplate, aside, form = opened[-1]
             if tag in ("article", "main"):
                 parts += 1
-                part, in_article = parts, True
-            opened.append((tag, part, in_article, boilerplate))
+                part, in_article, boilerplate = parts, True, aside
+                page_forms.add(form)
+            else:
+                hints = _HAS.sub("", " ".join("".join(x) for x in _ATTRIBUTES.findall(found[4])).lower())
+                aside |= tag in _BOILERPLATE or bool(_ASIDE.search(hints))
+                boilerplate |= aside or tag == "header" and not in_article or bool(_HINT.search(_HEADLINE.sub("", hints) if in_article else hints))
+            if tag == "form":
+                forms += 1
+                form = forms
+            opened.append((tag, part, in_article, boilerplate, aside, form))
         block = close()
     add(page[at:])
     close()
+    if forms:
+        sizes = [0] * (forms + 1)
+        for block in out:
+            sizes[block.form] += len(block.text) if block.clearly_text() else 0
+        for block in out:
+            block.boilerplate |= block.form > 0 and block.form not in page_forms and 2 * sizes[block.form] <= sum(sizes)
     return out
 
 

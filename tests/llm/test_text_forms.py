@@ -57,6 +57,20 @@ def test_page_text(spark):
     assert got.count() == 11 and got.where("doc_id = 1").first().score == ""
 
 
+def test_page_text_inside_wrappers_of_the_whole_page():
+    article = f"<article><header class='entry-header'><h1>Head</h1></header><p>{PROSE}</p><form>Name</form></article>"
+    wrappers = ["div class='content has-sidebar'", "div class='no-sidebar'", "div class='sidebar-right'", "div id=page-with-banner", "form id=page", "div class='elementor-widget'"]
+    for wrapper in wrappers:
+        end = wrapper.split()[0]
+        page = f"<body><{wrapper}><nav>Menu</nav>{article}<div class='sidebar'>{PROSE}</div></{end}><footer>{PROSE}</footer></body>"
+        assert main_text(page) == f"Head {PROSE}", wrapper
+    for wrapper in ["div class='content has-sidebar'", "div class='layout--no-sidebar'", "form id=page"]:
+        assert main_text(f"<{wrapper}><nav>Menu</nav><div><h1>Head</h1><p>{PROSE}</p></div></{wrapper.split()[0]}>") == f"Head {PROSE}", wrapper
+    for wrapper in ["div class='comments'", "aside", "div class='related-posts'", "div id=sidebar"]:
+        assert main_text(f"{article}<{wrapper}><article>{PROSE}</article></{wrapper.split()[0]}>") == f"Head {PROSE}", wrapper
+    assert main_text(f"<p>{PROSE} {PROSE}</p><form>{PROSE}</form>") == f"{PROSE} {PROSE}"
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from sentencepiece import SentencePieceProcessor
 
