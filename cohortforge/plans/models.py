@@ -197,7 +197,7 @@ def model_validation(train: DataFrame, validation: DataFrame, labs: list[str]) -
 
 
 def afib_model_validation(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
-    """Train on the coded-event cohort's panel labs, report discrimination on the raw cohort."""
+    """Train on the coded-event cohort's panel labs, report discrimination on the whole raw cohort."""
     t = Tables(spark, source_dir)
     ws = Workspace.fresh(spark, "model-validation")
     omop = OmopCohort(t, ws.sub("omop"), root)
@@ -205,7 +205,7 @@ def afib_model_validation(spark: SparkSession, source_dir: str, root: int = AFIB
     labels = omop.stage_target_labels()
     wide = shared_lab_features(t["measurement"], t["concept"], index, t["lab_concept_map"])
     train = ws.write(labels.join(wide, "subject_id", "left"), "train")
-    raw_matrix = RawCohort(t, ws.sub("raw")).run()
+    raw_matrix = RawCohort(t, ws.sub("raw"), full_population=True).run()
     return model_validation(train, raw_matrix, pivot_ops.byte_order(LAB_PANEL.values()))
 
 
@@ -251,9 +251,9 @@ def match_on_score(scored: DataFrame, ws: Workspace, caliper_sd: float = 0.2, pa
     return reduce(DataFrame.union, found)
 
 
-def propensity_score_matching(spark: SparkSession, source_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
-    """Raw-cohort cases matched 1:1 to controls on the propensity of being a case."""
-    c = RawCohort(Tables(spark, source_dir), Workspace.fresh(spark, "propensity"), n=n, seed=seed)
+def propensity_score_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All raw-cohort cases matched 1:1 to controls on the propensity of being a case."""
+    c = RawCohort(Tables(spark, source_dir), Workspace.fresh(spark, "propensity"), full_population=True)
     c.run()
     filtered = c.stage_filtered()
     labs = pivot_ops.byte_order(set(LAB_PANEL.values()))

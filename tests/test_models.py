@@ -9,7 +9,7 @@ from statistics import stdev
 
 from pyspark.sql import functions as F
 
-from cohortforge.plans import models
+from cohortforge.plans import models, raw
 from cohortforge.staging import Workspace
 
 
@@ -59,3 +59,16 @@ def test_matching_leaves_no_close_case_and_control(spark):
     gaps = [abs(logits[a] - logits[b]) for a in left if label[a] for b in left if not label[b]]
     assert min(gaps) > 0.75 * width
     assert {p.matching_pass for p in pairs} > {1}
+
+
+def test_matching_and_validation_take_all_patients(spark, sf0001, monkeypatch):
+    expected = raw.latest_admission_all(spark, sf0001).count()
+    # A sample of five stands for one that is smaller than the population.
+    monkeypatch.setattr(raw.cohort_ops, "sample_patients", lambda patients, n, seed: patients.select("subject_id").limit(5))
+    monkeypatch.setattr(models, "model_validation", lambda train, raw_matrix, labs: raw_matrix)
+    monkeypatch.setattr(raw.RawCohort, "stage_filtered", raw.RawCohort.matrix)
+    monkeypatch.setattr(models, "propensity_scores", lambda filtered, labs: filtered)
+    monkeypatch.setattr(models, "match_on_score", lambda scored, ws: scored)
+    assert expected > 5
+    assert models.afib_model_validation(spark, sf0001).count() == expected
+    assert models.propensity_score_matching(spark, sf0001).count() == expected
