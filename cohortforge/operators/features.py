@@ -214,3 +214,54 @@ def raw_tall_features(
     """Latest numeric value per cohort member and panel lab within the lookback."""
     latest = latest_labs_in_window(labevents, cohort_index, days, list(panel))
     return latest.select("subject_id", panel_name("itemid", panel).alias("feature_name"), "feature_value")
+
+
+# --- what the coded features leave out ----------------------------------------
+
+
+def event_fates(
+    condition_occurrence: DataFrame,
+    measurement: DataFrame,
+    concept: DataFrame,
+    concept_ancestor: DataFrame,
+    patient_index: DataFrame,
+    root: int = AFIB_ROOT,
+) -> DataFrame:
+    """How many records of each table the coded features use, and why they leave out the others.
+
+    Each record has the first fate that applies: ``no index``, ``after index`` (or undated), ``unknown concept``, ``retired concept``,
+    ``target`` (conditions), ``no value`` and ``superseded`` (measurements), or ``used``. Of the values that could be a person's latest
+    of a concept one is used, so records are counted for each person and concept and never put in order.
+    """
+    index = patient_index.filter(F.col("index_date").isNotNull()).select("person_id", "index_date")
+    target = descendant_ids(concept_ancestor, root).distinct().withColumn("_target", F.lit(True))
+    known = concept.select("concept_id", F.col("invalid_reason").isNotNull().alias("_retired")).join(target, "concept_id", "left")
+
+    def counted(events: DataFrame, table: str, date: str, own_fate) -> DataFrame:
+        # The concept's fate is settled once for each person and concept.
+        dated = events.join(index, "person_id", "left").withColumn(
+            "_early", F.when(F.col("index_date").isNull(), "no index").when(~F.coalesce(F.col(date) <= F.col("index_date"), F.lit(False)), "after index")
+        )
+        pairs = dated.groupBy("person_id", "concept_id", "_early", "_empty").agg(F.count(F.lit(1)).alias("_n")).join(known, "concept_id", "left")
+        fate = (
+            F.when(F.col("_early").isNotNull(), F.col("_early"))
+            .when(F.col("_retired").isNull(), "unknown concept")
+            .when(F.col("_retired"), "retired concept")
+            .otherwise(own_fate)
+        )
+        return pairs.select(F.lit(table).alias("table_name"), "person_id", fate.alias("fate"), "_n")
+
+    conditions = counted(
+        condition_occurrence.select("person_id", F.col("condition_concept_id").alias("concept_id"), "condition_start_date", F.lit(False).alias("_empty")),
+        "condition_occurrence", "condition_start_date", F.when(F.col("_target"), "target").otherwise("used"),
+    )
+    values = counted(
+        measurement.select("person_id", F.col("measurement_concept_id").alias("concept_id"), "measurement_date", F.col("value_as_number").isNull().alias("_empty")),
+        "measurement", "measurement_date", F.when(F.col("_empty"), "no value").otherwise("used"),
+    )
+    one = F.struct(F.lit("used").alias("fate"), F.lit(1).cast("long").alias("_n"))
+    others = F.struct(F.lit("superseded").alias("fate"), (F.col("_n") - 1).alias("_n"))
+    split = F.when(F.col("fate") == "used", F.array(one, others)).otherwise(F.array(F.struct("fate", "_n")))
+    measurements = values.select("table_name", "person_id", F.inline(split)).filter(F.col("_n") > 0)
+    persons = conditions.unionByName(measurements).groupBy("table_name", "fate", "person_id").agg(F.sum("_n").alias("_n"))
+    return persons.groupBy("table_name", "fate").agg(F.sum("_n").alias("n_rows"), F.count("person_id").alias("n_persons"))

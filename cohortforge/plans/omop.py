@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from .. import AFIB_ROOT
 from ..operators import cohort as cohort_ops
 from ..operators import features as feature_ops
-from ..operators import hierarchy
+from ..operators import hierarchy, overlap
 from ..operators import pivot as pivot_ops
 from ..operators import profile as profile_ops
+from ..operators import replacement
 from ..operators import sketches
 from ..operators import vocabulary as vocab_ops
 from ..sources.vocabulary_store import read_vocabulary_table
@@ -357,3 +358,36 @@ def risk_set_control_sampling(
     index = c.stage_patient_index()
     cases = index.filter(F.col("is_target") == 1).select("person_id", "index_date")
     return riskset.risk_set_controls(c.t["person"], c.t["visit_occurrence"], cases, c.ws.sub("risk_set"), k, seed)
+
+
+def feature_event_attrition(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
+    """How many conditions and measurements the coded features use, and why they leave out the others."""
+    c = _cohort(spark, source_dir, root, "attrition")
+    index = c.stage_patient_index()
+    return feature_ops.event_fates(c.t["condition_occurrence"], c.t["measurement"], c.t["concept"], c.t["concept_ancestor"], index, root)
+
+
+def phenotype_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many persons share each pair of phenotypes of the hierarchy, estimated where both are common.
+
+    Pairs of which one lies below the other are left out, as they overlap by definition.
+    """
+    index = Workspace.fresh(spark, "phenotype-overlap").write(multi_phenotype_case_index(spark, source_dir), "case_index")
+    shared = overlap.shared_members(index.select(F.col("root_concept_id").alias("group"), F.col("person_id").alias("member")))
+    pairs = shared.withColumnsRenamed({"first": "first_concept_id", "second": "second_concept_id"})
+    related = Tables(spark, source_dir)["concept_ancestor"].select(
+        F.least("ancestor_concept_id", "descendant_concept_id").alias("first_concept_id"),
+        F.greatest("ancestor_concept_id", "descendant_concept_id").alias("second_concept_id"),
+    )
+    return pairs.join(related, ["first_concept_id", "second_concept_id"], "left_anti")
+
+
+def current_concepts(spark: SparkSession, source_dir: str, links: DataFrame) -> DataFrame:
+    """Every concept with the valid one that stands for it, by following ``links`` (``concept_id``, ``replaced_by``)."""
+    return replacement.current_concepts(Tables(spark, source_dir)["concept"], links, Workspace.fresh(spark, "current-concepts"))
+
+
+def case_index_with_replacements(spark: SparkSession, source_dir: str, links: DataFrame, root: int = AFIB_ROOT) -> DataFrame:
+    """Cases and index dates when old diagnoses count under the concepts that replace their retired ones."""
+    c = OmopCohort(Tables(spark, source_dir), root=root)
+    return replacement.case_index_by_current_concept(c.t["condition_occurrence"], current_concepts(spark, source_dir, links), c.concept_set())
