@@ -7,6 +7,8 @@ lost executor costs at most the stage it was working on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import new_run_id, shared_folder
@@ -15,9 +17,11 @@ from .session import new_run_id, shared_folder
 class Workspace:
     """A folder of staged Parquet tables, one sub-folder per table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, made: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders of tables that did not exist before this workspace, or one it is part of, wrote them.
+        self._made = made if made is not None else []
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, root: str | None = None) -> "Workspace":
@@ -30,6 +34,8 @@ class Workspace:
 
     def write(self, df: DataFrame, table: str, options: dict[str, str] | None = None) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the stored table."""
+        if not self.exists(table):
+            self._made.append(self.path(table))
         df.write.mode("overwrite").options(**(options or {})).parquet(self.path(table))
         return self.read(table)
 
@@ -37,4 +43,29 @@ class Workspace:
         return self.spark.read.parquet(self.path(table))
 
     def sub(self, name: str) -> "Workspace":
-        return Workspace(self.spark, self.path(name))
+        return Workspace(self.spark, self.path(name), self._made)
+
+    def exists(self, table: str) -> bool:
+        """Whether there is anything under the table's name."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place)
+
+    def is_finished(self, table: str) -> bool:
+        """Whether a write of ``table`` has come to its end, in this run or an earlier one."""
+        return self.exists(f"{table}/_SUCCESS")
+
+    def once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored ``table`` if it is finished; otherwise the rows of ``build()``, written.
+
+        A run that failed goes on where it stopped when it is started again in the same folder. A folder belongs to one
+        input: for changed input name another.
+        """
+        return self.read(table) if self.is_finished(table) else self.write(build(), table)
+
+    def remove_made(self, *keep: str) -> None:
+        """Remove the tables that this workspace made, but those in ``keep``. Tables of earlier runs stay."""
+        kept = [self.path(table) for table in keep]
+        for path in [p for p in self._made if p not in kept]:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+            self._made.remove(path)
