@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AFIB_ROOT
 from ..operators import cohort as cohort_ops
 from ..operators import features as feature_ops
 from ..operators import vocabulary as vocab_ops
+from ..operators.selection import percentiles, total_before
 from ..staging import Workspace
 from ..tables import Tables
 from .omop import OmopCohort
@@ -27,8 +28,11 @@ def first_admission_lab_density(spark: SparkSession, source_dir: str, days: int
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("person_id").alias("n_persons"),
         F.count(value).alias("n_values"),
-        F.mean(value).alias("mean"), F.min(value).alias("minimum"), F.median(value).alias("median"), F.max(value).alias("maximum"),
+        F.mean(value).alias("mean"), F.min(value).alias("minimum"), F.max(value).alias("maximum"),
     )
+    groups = ["measurement_concept_id", "unit_concept_id"]
+    middle = percentiles(near, groups, "value_as_number", {"median": 0.5}, Workspace.fresh(spark, "lab-density")).withColumnsRenamed({c: f"_{c}" for c in groups})
+    density = density.join(middle, (F.col(groups[0]) == F.col(f"_{groups[0]}")) & F.col(groups[1]).eqNullSafe(F.col(f"_{groups[1]}")), "left")
     named = vocab_ops.decode_concepts(density, t["concept"], "measurement_concept_id", "measurement_name", required=True, valid_only=False)
     return named.select(
         "measurement_concept_id", "unit_concept_id", "measurement_name", "n_rows", "n_persons", "n_values",
@@ -52,8 +56,7 @@ def phenotype_definition_agreement(
 def feature_label_association(spark: SparkSession, source_dir: str, root: int = AFIB_ROOT) -> DataFrame:
     """How well each feature separates cases from controls: shares of holders, and the AUC of its values among holders.
 
-    Values are counted per feature before they are put in order, so a feature that most persons hold is ordered by its
-    distinct values, not by its holders.
+    Values are counted per feature before they are put in order, and a feature with very many values is ordered in parts.
     """
     c = OmopCohort(Tables(spark, source_dir), Workspace.fresh(spark, "feature-association"), root)
     c.stage_patient_index()
@@ -62,11 +65,17 @@ def feature_label_association(spark: SparkSession, source_dir: str, root: int =
     cases, persons = head.agg(F.coalesce(F.sum("is_case"), F.lit(0)), F.count(F.lit(1))).first()
     held = c.stage_tall_features().groupBy(F.col("subject_id").alias("person_id"), "feature_name").agg(F.max("feature_value").alias("value"))
     counted = held.join(head, "person_id").groupBy("feature_name", "value").agg(F.sum("is_case").alias("cases"), F.sum(1 - F.col("is_case")).alias("controls"))
-    below = F.coalesce(F.sum("controls").over(Window.partitionBy("feature_name").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     won = F.sum(F.col("cases") * (F.col("below") + F.col("controls") / 2))
-    summed = counted.withColumn("below", below).groupBy("feature_name").agg(F.sum("cases").alias("cases_with"), F.sum("controls").alias("controls_with"), won.alias("won"))
+    summed = total_before(counted, "feature_name", "value", "controls", "below").groupBy("feature_name").agg(F.sum("cases").alias("cases_with"), F.sum("controls").alias("controls_with"), won.alias("won"))
     share = lambda n, of: F.try_divide(F.col(n).cast("double"), F.lit(float(of)))
     return summed.select(
         "feature_name", "cases_with", "controls_with", share("cases_with", cases).alias("case_share"), share("controls_with", persons - cases).alias("control_share"),
         F.try_divide(F.col("won"), (F.col("cases_with") * F.col("controls_with")).cast("double")).alias("auc"),
     )
+
+
+def lab_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles and outer percentiles of every lab item's numeric results, each result counted once."""
+    labs = Tables(spark, source_dir)["labevents"].filter(F.col("valuenum").isNotNull()).select("labevent_id", "itemid", "valuenum").distinct()
+    shares = {"p01": 0.01, "p25": 0.25, "median": 0.5, "p75": 0.75, "p99": 0.99}
+    return percentiles(labs, ["itemid"], "valuenum", shares, Workspace.fresh(spark, "lab-percentiles"))

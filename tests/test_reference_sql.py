@@ -7,7 +7,7 @@ rows and repeated keys.
 
 import pytest
 
-from cohortforge.plans import compare, convert, history, omop, raw
+from cohortforge.plans import compare, convert, explore, history, omop, raw
 from cohortforge.plans.reference_sql import reference_sql, reference_sql_names
 from cohortforge.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
@@ -22,7 +22,7 @@ STREAMING_EQUIVALENTS = {
 
 
 def _job(name):
-    for module in (omop, raw, compare, convert, history, streaming):
+    for module in (omop, raw, compare, convert, explore, history, streaming):
         if hasattr(module, name):
             return getattr(module, name)
     return None
