@@ -2,8 +2,9 @@
 
 A block is the text between two block-level tags. The first pass decides what is clear: blocks in menus, footers, sidebars,
 forms, notices, adverts or comments and blocks made of links are boilerplate; blocks of some length with many common words
-are text. The second pass gives every other block, short or without common words, the label of the nearest decided one in
-the same part of the page; where nothing is decided in an ``article`` or ``main`` element, its blocks are text.
+are text, and so are longer ones with few links, whatever their language. The second pass gives every other block the label of the
+nearest decided one in the same part of the page. Links alone decide nothing: where no block is clearly text, be it in an
+``article`` or ``main`` element or on the whole page, all but the links are.
 
 What stands around an ``article`` or ``main`` says nothing about it, as wrappers of whole pages have names like those of
 their sidebars; only in comments, asides, menus and footers it is boilerplate, too. A form around an ``article`` or ``main``, or
@@ -31,6 +32,8 @@ from .arrow_text import ship_by_value, text_slices
 LEAST_WORDS = 10
 LEAST_COMMON = 0.2
 MOST_LINKED = 0.4
+LONG_CHARS = 100
+"""Blocks of this length are text in any language if at most a tenth of it is links."""
 
 COMMON_WORDS = frozenset(
     # English
@@ -55,6 +58,7 @@ _ASIDE = re.compile(r"(?<![a-z])(comments?|disqus|related)(?![a-z])|(?<!\S)(side
 _HAS = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*")
 _HEADLINE = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])")
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_LINK = re.compile(r"(?<![\w-])href\s*=", re.I)
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][\w:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""",
@@ -62,6 +66,24 @@ _MARKUP = re.compile(
 )
 
 
+_UNCLOSED = re.compile(r"<!--(?!.*-->\Z)|<(?!!--)(?!.*</[a-z]+\s*>\Z)", re.I | re.S)
+
+
+def _markup(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start, end and match of every tag, comment and element without text; the last one may be a comment left open."""
+    # Nothing after the last ">" is a tag, so it isn't searched for one again and again.
+    at, last = 0, page.rfind(">") + 1
+    while found := _MARKUP.search(page, at, last):
+        at = found.end()
+        open_end = at == last and (found[1] or found[0].startswith("<!--")) and _UNCLOSED.match(found[0])
+        yield found.start(), len(page) if open_end else at, found
+        if open_end:
+            return
+    comment = page.find("<!--", last)
+    if comment >= 0:
+        yield comment, len(page), None
+
+
 @dataclass
 class Block:
     part: int
@@ -77,6 +99,8 @@ class Block:
         """The first pass: whether the block is text, None if that isn't clear."""
         if self.boilerplate or self.linked > MOST_LINKED * len(self.text) and not self.heading:
             return False
+        if len(self.text) >= LONG_CHARS and self.linked <= len(self.text) / 10:
+            return True
         words = self.text.lower().split()
         common = sum(w.strip(".,;:!?\"'()*#%&$") in COMMON_WORDS for w in words)
         return True if len(words) >= LEAST_WORDS and common >= LEAST_COMMON * len(words) else None
@@ -104,16 +128,21 @@ def blocks_of(page: str) -> list[Block]:
         return Block(part, in_article, boilerplate, heading, form)
 
     at = 0
-    for found in _MARKUP.finditer(page):
-        add(page[at : found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    markup = list(_markup(page))
+    # Links that are closed, by their place in the page. Others end with their block.
+    anchors = [(start, found[2]) for start, _, found in markup if found and (found[3] or "").lower() == "a"]
+    closed = {start for (start, end_tag), (_, next_end) in zip(anchors, anchors[1:]) if not end_tag and next_end}
+    for start, end, found in markup:
+        add(page[at:start])
+        at = end
+        tag = (found[3] or "").lower() if found else ""
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
-                links = 0 if found[2] else 1
+                links = 0 if found[2] or not _LINK.search(found[4]) else 2 if start in closed else 1
             continue
+        links = 0 if links == 1 else links
         if re.fullmatch("h[1-6]", tag):
             heading = not found[2]
         if found[2]:
@@ -156,6 +185,9 @@ def main_text(page: str) -> str:
     of_part: dict[int, list[int]] = {}
     for i in decided:
         of_part.setdefault(blocks[i].part, []).append(i)
+    of_part = {part: near for part, near in of_part.items() if any(first[i] for i in near) or not any(blocks[i].in_article for i in near)}
+    if not any(first[i] for i in decided):
+        decided, of_part = [], {}
     kept = []
     for i, block in enumerate(blocks):
         is_text = first[i]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -71,6 +72,27 @@ def test_page_text_inside_wrappers_of_the_whole_page():
     assert main_text(f"<p>{PROSE} {PROSE}</p><form>{PROSE}</form>") == f"{PROSE} {PROSE}"
 
 
+def test_page_text_in_other_languages_and_with_broken_links():
+    for prose in (
+        "Il fiume attraversa la città vecchia e scende lento verso il mare, dove i pescatori aspettano l'alba.",
+        "Rzeka płynie przez stare miasto i powoli zmierza ku morzu.", "Река течёт через старый город и медленно спускается к морю.", "河水穿过古城,缓缓流向大海。",
+    ):
+        assert main_text(f"<nav><a href=/>Home</a></nav><article><p>{prose}</p><p><a href=x>More</a></p></article>") == prose
+        assert main_text(f"<div><a href=/>Home</a></div><div>{prose}</div>") == prose
+    assert main_text(f"<a name=top><article><h1>Head</h1><p>{PROSE}</p></article>") == f"Head {PROSE}"
+    assert main_text(f"<p>{PROSE} <a href=x>unclosed</p><p>{PROSE}</p>") == f"{PROSE} unclosed {PROSE}"
+    assert main_text(f"<a href=x><div>Card</div><div>{PROSE}</div></a><p>{PROSE} Own.</p>") == f"{PROSE} Own."
+
+
+def test_page_text_takes_time_in_proportion_to_broken_markup():
+    start = time.process_time()
+    for broken in ("<script ", "<!-- ", "<a ", "<p class='", "</p ", "<a href=x>", "<div>", '<b "'):
+        for end in ("", ">", "x > y"):
+            main_text("x > " + broken * (1_000_000 // len(broken)) + end)
+    assert time.process_time() - start < 120
+    assert main_text("a<script>b <c") == "a" and main_text("a<!-- b > c") == "a" and main_text("a<!-- b --> c <!-- d") == "a c"
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from sentencepiece import SentencePieceProcessor
 
