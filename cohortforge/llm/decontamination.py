@@ -2,7 +2,8 @@
 
 An item and a text are aligned by Smith-Waterman over their words (match +1, mismatch and gap -1); the score is that of
 the best local alignment over the item's number of words. An alignment must also score ``LEAST_WORDS`` at least, so
-that two or three common words in a row are no leak of a short item.
+that two or three common words in a row are no leak of a short item. For the same reason ``LEAST_CONTENT`` of the item's words
+other than the commonest ones of its language must stand in the aligned stretch: "is one of the most" alone says nothing about where it is from.
 
 Only places where such an alignment can be are aligned, and none of them is left out: an alignment of score ``s`` has at
 most one run of matches more than it has edits, so ``s - 1`` pairs of neighbouring words at least are the same in both,
@@ -27,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .html_text import COMMON_WORDS
 from .arrow_text import BYTE_BASE, WORD_BASE, RollingHash, Words, ship_by_value, text_slices, windows
 
 LEAST_WORDS = 4
 LEAST_SCORE = 0.4
+LEAST_CONTENT = 0.5
 BLOCK_CHARS = 4_000_000
 PAIRS_AT_ONCE = 2_000_000
 """Pairs of words shared by a slice of texts and some items that are held at once, which bounds a task's memory."""
@@ -83,6 +86,8 @@ class _Items:
         self.ids = [block[i][0] for i in long_enough]
         self.words = [words.hash[words.first[i] : words.first[i + 1]] for i in long_enough]
         self.length = np.diff(words.first)[long_enough]
+        common = Words(pa.array([" ".join(sorted(COMMON_WORDS))], pa.large_string()), RollingHash(BYTE_BASE)).hash
+        self.content = [np.setdiff1d(w, common) for w in self.words]
         self.least = np.maximum(np.ceil(least_score * self.length - 1e-9).astype(np.int64), LEAST_WORDS)
         self.span = np.maximum(2 * self.length - self.least, 0)
         at, owner = windows(np.concatenate(([0], np.cumsum(self.length))), 2)
@@ -90,6 +95,11 @@ class _Items:
         self.pairs, pair = np.unique(RollingHash(WORD_BASE).spans(joined, at, at + 2), return_inverse=True)
         self.owner, self.pair = np.divmod(np.unique(owner * len(self.pairs) + pair), len(self.pairs))
 
+    def holds_content(self, which: int, text: np.ndarray) -> bool:
+        """Whether enough of an item's own words stand in a stretch of text."""
+        content = self.content[which]
+        return np.isin(content, text).sum() >= LEAST_CONTENT * len(content)
+
     def places(self, words: Words, pair_hash: np.ndarray, at: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, and the first and last word of every stretch where the item may stand. ``pair_hash`` belongs to
         the pairs of words that start at ``at`` in ``text``."""
@@ -137,7 +147,8 @@ def _matches(items: _Items, into: str):
             for doc, which, a, b in items.places(words, over_words.spans(words.hash, at, at + 2), at, text) if len(at) else ():
                 score, end = smith_waterman(items.words[which], words.hash[a:b])
                 own = found.setdefault(doc, {})
-                if score >= items.least[which] and score > own.get(which, (0, 0))[0]:
+                begin = max(a, a + end - int(items.span[which]))
+                if score >= items.least[which] and score > own.get(which, (0, 0))[0] and items.holds_content(which, words.hash[begin : a + end]):
                     own[which] = score, a + end - int(words.first[doc])
             result = [[{"item_id": items.ids[w], "score": s / len(items.words[w]), "end_word": e} for w, (s, e) in sorted(found.get(d, {}).items())] for d in range(part.num_rows)]
             names = part.schema.names

@@ -2,8 +2,8 @@
 benchmark items, and mix the sources to their target weights.
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, source_dir)`` and returns a DataFrame; all but the last keep
-the columns of ``docs``. :func:`run` writes every step's result to the session's shared folder and reads it
-back for the next one, so each step works on what its predecessor kept and can be run alone.
+the columns of ``docs``. :func:`run` writes every step's result to a shared folder and reads it back for the next one, so each
+step works on what its predecessor kept and can be run alone.
 """
 
 from __future__ import annotations
@@ -61,10 +61,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply every stage to the table ``documents``."""
-    workspace = Workspace.fresh(spark, "corpus")
-    docs = read_table(spark, source_dir, "documents")
-    for n, (_, stage) in enumerate(STAGES):
-        docs = workspace.write(stage(spark, docs, source_dir), f"stage-{n}")
+def run(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply every stage to the table ``documents`` and keep the last one's table.
+
+    With ``folder``, a run that failed goes on after its last finished stage when it is started again with the same folder; a folder
+    belongs to one input. Tables of stages that an earlier run finished are left to the caller. An empty table passes through
+    every stage and gives an empty mix.
+    """
+    workspace = Workspace(spark, folder) if folder else Workspace.fresh(spark, "corpus")
+    tables = [f"stage-{n}" for n in range(len(STAGES))]
+    finished = max((n + 1 for n, table in enumerate(tables) if workspace.is_finished(table)), default=0)
+    docs = workspace.read(tables[finished - 1]) if finished else read_table(spark, source_dir, "documents")
+    for table, (_, stage) in list(zip(tables, STAGES))[finished:]:
+        docs = workspace.write(stage(spark, docs, source_dir), table)
+    workspace.remove_made(tables[-1])
     return docs

@@ -92,6 +92,14 @@ def test_short_items_are_found_with_changed_words_everywhere(spark):
     assert [[(m.item_id, m.score) for m in r.matches] for r in found] == [[(i, 9 / 16)] for i in range(4)]
 
 
+def test_common_phrases_are_no_leak(spark):
+    items = ["Which river is one of the most polluted in Europe?", "It is one of the oldest towns on the coast, and it was founded by a king."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["Our shop is one of the most popular in town", "She asked which river was one of the most polluted in Europe?", f"So: {items[1]}", "it is one of the best and it was made by a baker"]
+    found = benchmark_matches(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[m.item_id for m in r.matches] for r in found] == [[], [0], [1], []]
+
+
 def test_targets_share_the_total_and_keep_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), ("d", 1000), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sizes).collect()}
