@@ -50,22 +50,14 @@ def closure_from_links(links: DataFrame, selfs: DataFrame, ws: Workspace) -> Dat
     links = ws.write(links, "links")
     max_depth = links.select(F.explode(F.array("a", "d")).alias("n")).distinct().count()
     step = links.select(F.col("a").alias("_mid"), F.col("d").alias("_next"))
-    level = links
     depth = 1
-    while True:
-        ws.write(level.select("a", "d"), f"levels/depth={depth}")
-        level = ws.read(f"levels/depth={depth}")
-        following = (
-            level.join(step, level["d"] == step["_mid"])
-            .select(level["a"], step["_next"].alias("d"))
-            .distinct()
-        )
-        if following.isEmpty():
-            break
+    level = ws.write(links.select("a", "d"), "levels/depth=1")
+    while not level.isEmpty():
         depth += 1
-        if depth > max_depth:
+        if depth > max_depth + 1:
             raise HierarchyCycleError("the parent-child links contain a cycle")
-        level = following
+        following = level.join(step, level["d"] == step["_mid"]).select(level["a"], step["_next"].alias("d")).distinct()
+        level = ws.write(following, f"levels/depth={depth}")
     paths = (
         ws.read("levels")
         .groupBy("a", "d")
