@@ -8,8 +8,8 @@ parse, or a null in a required column fails the load; in lenient mode long
 lines are dropped and counted and unparseable values become null.
 
 Strict checks are evaluated inside the projection that writes the table, so
-validation costs no extra pass over the file and a failed load writes
-nothing that readers can see.
+a failed load writes nothing that readers can see. Only header lines that
+recur as data are counted beforehand, which reads each file once more.
 """
 
 from __future__ import annotations
