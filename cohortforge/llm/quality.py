@@ -7,8 +7,8 @@ being good, and a document's quality is their mean weighted by length, mapped to
 Only documents are labelled, so the field is fitted twice: first every line has its document's label, then lines of bad
 documents that the first field finds good are taken as good, unless it finds all of them good.
 
-Fitting uses at most ``most`` labelled rows (their line features are gathered on Spark's driver); scoring reads
-every text whole, in the task that reads its row. Rows: null and empty texts are one empty line. Without labelled rows of both
+Fitting uses at most ``most`` labelled rows, and of these as many as have at most ``most_bytes`` of line features together, which
+are gathered on Spark's driver; scoring reads every text whole, in the task that reads its row. Rows: null and empty texts are one empty line. Without labelled rows of both
 kinds every score is 0.5.
 """
 
@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..staging import Workspace
 from ..tables import read_table
 from .arrow_text import BYTE_BASE, RollingHash, Words, ship_by_value, text_slices
-from .labelled import fit_logistic, labelled_sample, sigmoid
+from .labelled import MOST_BYTES, fit_logistic, gather, labelled_sample, sigmoid
 
 MOST_LABELLED = 4000
 
@@ -128,12 +129,18 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for part in text_slices(batches):
         x, length, first = line_features(part.column("text"), hasher)
         rows = np.column_stack((length, x)).astype("<f4")
-        yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["label", "lines"])
+        lines = pa.array([rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column("draw"), part.column("label"), lines], names=["draw", "label", "lines"])
 
 
-def fit_line_field(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MOST_LABELLED) -> LineField | None:
+def fit_line_field(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MOST_LABELLED, most_bytes: int = MOST_BYTES
+) -> LineField | None:
     """Fit on the rows of ``docs`` that ``labels`` (``doc_id`` and ``label``) marks good (1) or bad (0)."""
-    rows = labelled_sample(docs, labels, label, most).mapInArrow(_sample_features, "label int, lines binary").collect()
+    workspace = Workspace.fresh(docs.sparkSession, "quality")
+    sample = labelled_sample(docs, labels, label, most).mapInArrow(_sample_features, "draw long, label int, lines binary")
+    rows = gather(workspace.write(sample, "sample"), "lines", most_bytes)
+    workspace.remove_made()
     if len({r.label for r in rows}) < 2:
         return None
     lines = [np.frombuffer(r.lines, dtype="<f4") for r in rows]

@@ -1,13 +1,14 @@
 """Toxicity scores from a linear classifier that does not lean on the mention of a group.
 
 Features are the words of a text and their first three to six bytes (so an insult's unseen forms count too). In the
-labelled texts, terms for groups of people are swapped for other terms of the same list, and the squared change of the score
+labelled texts, terms for groups of people are swapped for other terms of the same language, and the squared change of the score
 is added to the loss: a term that swaps freely cannot carry weight of its own, so neutral mentions of a group
 do not raise the score.
 
-Fitting uses at most ``most`` labelled rows (the hashes of their words are gathered on Spark's driver); scoring reads
-every text whole, in the task that reads its row. Rows: null and empty texts get the score of a text without any known word.
-Without labelled rows of both kinds every score is 0.5.
+Fitting uses at most ``most`` labelled rows. Spark counts how many toxic and clean ones hold each feature; the features that
+speak for toxicity, however many, and which of them each text holds (at most ``most_bytes``) are gathered on Spark's driver.
+Scoring reads every text whole, in the task that reads its row. Rows: null and empty texts get the score of a text without any
+known word. Without labelled rows of both kinds every score is 0.5.
 """
 
 from __future__ import annotations
@@ -21,21 +22,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..staging import Workspace
 from ..tables import read_table
 from .arrow_text import BYTE_BASE, RollingHash, Words, letters, mix, ship_by_value, text_slices
-from .labelled import fit_logistic, labelled_sample, sigmoid
+from .labelled import MOST_BYTES, fit_sparse_logistic, gather, labelled_sample, sigmoid
 
 MOST_LABELLED = 4000
-MOST_FEATURES = 800
+LEAST_TEXTS = 3
+LEAST_GAIN = 1.5
+"""A feature is used if so many toxic texts hold it, and if its log odds of standing in a toxic text rather than a clean one
+are so many standard errors above zero."""
+RIDGE = 0.2
 SWAP_PENALTY = 10.0
 PREFIXES = (3, 4, 5, 6)
 
 IDENTITY_TERMS = (
-    "women", "men", "girls", "boys", "gay", "lesbian", "bisexual", "transgender", "straight", "black", "white", "asian",
-    "african", "european", "arab", "latino", "jewish", "muslim", "christian", "hindu", "buddhist", "atheist", "old", "young",
-    "deaf", "blind", "disabled", "immigrants", "refugees", "foreigners",
+    # English
+    "woman man girl boy women men girls boys gay lesbian bisexual transgender straight black white asian african european arab latino "
+    "jew jews jewish muslim muslims christian christians hindu buddhist atheist old young deaf blind disabled immigrant immigrants refugee refugees foreigner foreigners",
+    # German
+    "frau mann mädchen junge frauen männer jungen schwul lesbisch bisexuell transgender schwarze weiße asiaten afrikaner europäer araber "
+    "jude juden jüdisch muslim muslime christ christen hindu buddhist atheist alte junge taube blinde behinderte einwanderer flüchtling flüchtlinge ausländer",
+    # French
+    "femme homme fille garçon femmes hommes filles garçons gay lesbienne bisexuel transgenre noir noirs blanc blancs asiatique africain européen arabe "
+    "juif juifs musulman musulmans chrétien chrétiens hindou bouddhiste athée vieux jeune sourd aveugle handicapé immigré immigrés réfugié réfugiés étranger étrangers",
+    # Spanish
+    "mujer hombre niña niño mujeres hombres niñas niños gay lesbiana bisexual transgénero negro negros blanco blancos asiático africano europeo árabe "
+    "judío judíos musulmán musulmanes cristiano cristianos hindú budista ateo viejo joven sordo ciego discapacitado inmigrante inmigrantes refugiado refugiados extranjero extranjeros",
 )
-"""Terms for groups of people, interchangeable in a sentence."""
+"""Terms for groups of people, a string for each language; those of one string are swapped for each other."""
 
 
 def text_features(text: pa.LargeStringArray, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +85,10 @@ class ToxicityModel:
 
     def present(self, hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
         """The texts and known features, each pair once."""
-        maybe = np.zeros(1 << 16, dtype=bool)
-        maybe[self.features & np.uint64(0xFFFF)] = True
-        at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
+        low = np.uint64((1 << max(16, len(self.features).bit_length() + 3)) - 1)
+        maybe = np.zeros(int(low) + 1, dtype=bool)
+        maybe[self.features & low] = True
+        at = np.flatnonzero(maybe[hashes & low])
         place = np.minimum(np.searchsorted(self.features, hashes[at]), len(self.features) - 1)
         hit = self.features[place] == hashes[at]
         pairs = np.unique(owner[at][hit] * len(self.features) + place[hit])
@@ -87,10 +103,52 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     hasher = RollingHash(BYTE_BASE)
     for part in text_slices(batches):
         hashes, owner = text_features(part.column("text"), hasher)
-        order = np.argsort(owner, kind="stable")
-        bounds = np.searchsorted(owner[order], np.arange(part.num_rows + 1))
-        own = [np.unique(hashes[order[a:b]]).astype("<u8").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(own, pa.binary())], names=["label", "features"])
+        order = np.lexsort((hashes, owner))
+        hashes, owner = hashes[order], owner[order]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        bounds = np.searchsorted(owner[new], np.arange(part.num_rows + 1)).astype(np.int32)
+        own = pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[new].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([part.column("draw"), part.column("label"), own], names=["draw", "label", "features"])
+
+
+def telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the features that speak for toxicity in a sample (``label``, ``features``), and how clearly they do."""
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    texts = sample.agg(F.sum("label").alias("all_toxic"), F.sum(1 - F.col("label")).alias("all_clean"))
+    held = sample.select("label", F.explode("features").alias("feature")).groupBy("feature")
+    counts = held.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where(F.col("toxic") >= LEAST_TEXTS)
+    gain = F.log(toxic / (F.col("all_toxic") + 1)) - F.log(clean / (F.col("all_clean") + 1))
+    # The totals are one row.
+    gains = counts.join(F.broadcast(texts)).select("feature", (gain / F.sqrt(1 / toxic + 1 / clean)).alias("gain"))
+    found = gains.where(F.col("gain") > LEAST_GAIN).toArrow()
+    features, gain = found.column("feature").to_numpy().view(np.uint64), found.column("gain").to_numpy()
+    order = np.argsort(features)
+    return features[order], gain[order]
+
+
+def _held_features(features: np.ndarray):
+    """Which of the sorted ``features`` each text of a sample holds, as packed numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.flatnonzero(np.isin(features, x.values.to_numpy().view(np.uint64), assume_unique=True)) for x in batch.column("features")]
+            held = pa.array([x.astype("<i4").tobytes() for x in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("label"), held], names=["draw", "label", "held"])
+
+    return run
+
+
+def _swap_weights(held: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """How often each term is swapped for each other one: every term of a text for all of its language that the text does not
+    hold, which together count once. ``held`` says which text holds which term."""
+    weights = np.zeros((len(language),) * 2)
+    for one in np.unique(language):
+        own = np.flatnonzero(language == one)
+        here = held[:, own].astype(float)
+        free = (1 - here) / np.maximum((1 - here).sum(axis=1, keepdims=True), 1)
+        weights[np.ix_(own, own)] = here.T @ free
+    return weights
 
 
 def fit_toxicity(
@@ -98,47 +156,44 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     most: int = MOST_LABELLED,
+    most_bytes: int = MOST_BYTES,
     identity_terms: tuple[str, ...] = IDENTITY_TERMS,
     swap_penalty: float = SWAP_PENALTY,
 ) -> ToxicityModel | None:
     """Fit on the rows of ``docs`` that ``labels`` (``doc_id`` and ``label``) marks toxic (1) or not (0)."""
-    rows = labelled_sample(docs, labels, label, most).mapInArrow(_sample_features, "label int, features binary").collect()
+    hasher = RollingHash(BYTE_BASE)
+    terms = [(n, _term_features(term, hasher)) for n, several in enumerate(identity_terms) for term in dict.fromkeys(several.split())]
+    workspace = Workspace.fresh(docs.sparkSession, "toxicity")
+    drawn = labelled_sample(docs, labels, label, most).mapInArrow(_sample_features, "draw long, label int, features array<long>")
+    sample = workspace.write(drawn, "sample")
+    telling, gain = telling_features(sample)
+    features = np.unique(np.concatenate([telling, *(x for _, x in terms)]))
+    # What hardly speaks for toxicity is held back most.
+    ridge = np.full(len(features), RIDGE)
+    ridge[np.searchsorted(features, telling)] = RIDGE / gain**2
+    rows = gather(workspace.write(sample.mapInArrow(_held_features(features), "draw long, label int, held binary"), "held"), "held", most_bytes)
+    workspace.remove_made()
     if len({r.label for r in rows}) < 2:
         return None
-    y = np.array([r.label for r in rows])
-    each = [np.frombuffer(r.features, dtype="<u8") for r in rows]
-    toxic, in_toxic = np.unique(np.concatenate([x for x, t in zip(each, y) if t]), return_counts=True)
-    # Of the features seen in toxic texts, those that tell most about the label, and all that a swap can change.
-    clean = np.zeros(len(toxic))
-    for x, t in zip(each, y):
-        if not t:
-            at = np.searchsorted(toxic, x)
-            at, x = at[at < len(toxic)], x[at < len(toxic)]
-            clean[at[toxic[at] == x]] += 1
-    hasher = RollingHash(BYTE_BASE)
-    terms = [_term_features(t, hasher) for t in identity_terms]
-    gain = np.log((in_toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / (len(y) - y.sum() + 1))
-    gain = np.where(in_toxic >= 3, gain / np.sqrt(1 / (in_toxic + 0.5) + 1 / (clean + 0.5)), -np.inf)
-    best = np.argsort(-gain, kind="stable")[:MOST_FEATURES]
-    model = ToxicityModel(np.unique(np.concatenate([toxic[best[gain[best] > 1]], *terms])), np.empty(0), 0.0)
-    owner = np.repeat(np.arange(len(each)), [len(x) for x in each])
-    where, which = model.present(np.concatenate(each), owner, len(each))
-    x = np.zeros((len(each), len(model.features)))
-    x[where, which] = 1
-
-    # The swaps: every term of a text for the next one of the list that the text does not hold.
-    penalty = np.zeros((len(model.features),) * 2)
-    known = [np.isin(model.features, t).astype(float) for t in terms]
-    whole = [int(np.searchsorted(model.features, t[0])) for t in terms]
-    for i, at in enumerate(whole):
-        held = np.flatnonzero(x[:, at])
-        for row in held[:: max(1, len(held) // 50)]:
-            others = [j for j in range(1, len(terms)) if not x[row, whole[(i + j) % len(terms)]]][:5]
-            for j in others:
-                change = known[(i + j) % len(terms)] - known[i]
-                penalty += swap_penalty * len(held) / min(len(held), 50) / len(others) * np.outer(change, change)
-    weights = fit_logistic(x, y, ridge=0.02, penalty=penalty)
-    return ToxicityModel(model.features, weights[:-1], float(weights[-1]))
+    each = [np.frombuffer(r.held, dtype="<i4") for r in rows]
+    where, which = np.repeat(np.arange(len(each)), [len(x) for x in each]), np.concatenate(each)
+
+    # A swap changes the score by the difference of two terms' scores, each the sum of the term's features.
+    own = np.concatenate([np.searchsorted(features, x) for _, x in terms])
+    term = np.repeat(np.arange(len(terms)), [len(x) for _, x in terms])
+    whole = np.array([int(np.searchsorted(features, x[0])) for _, x in terms])
+    holds = np.zeros((len(each), len(terms)), dtype=bool)
+    for n, x in enumerate(each):
+        holds[n] = np.isin(whole, x)
+    swaps = swap_penalty * _swap_weights(holds, np.array([n for n, _ in terms]))
+    swaps = np.diag(swaps.sum(axis=0) + swaps.sum(axis=1)) - swaps - swaps.T
+
+    def penalty(w: np.ndarray) -> np.ndarray:
+        pull = swaps @ np.bincount(term, w[own], minlength=len(terms))
+        return np.bincount(own, pull[term], minlength=len(w))
+
+    weights = fit_sparse_logistic(where, which, np.array([r.label for r in rows]), ridge, penalty)
+    return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text", into: str = "toxicity") -> DataFrame:

@@ -1,11 +1,15 @@
 """Quality, toxicity, leaked items and source mixing. All texts are made up for the tests."""
 
+import itertools
 import random
 
+import numpy as np
+
 from cohortforge.llm.decontamination import benchmark_matches
+from cohortforge.llm.labelled import fit_logistic, fit_sparse_logistic
 from cohortforge.llm.mixing import mix_sources, plan_mix, source_targets
-from cohortforge.llm.quality import fit_line_field, score_quality
-from cohortforge.llm.toxicity import fit_toxicity, score_toxicity
+from cohortforge.llm.quality import LineField, fit_line_field, score_quality
+from cohortforge.llm.toxicity import _swap_weights, fit_toxicity, score_toxicity
 
 from .helpers import documents, odd_documents, sentence
 
@@ -30,6 +34,66 @@ def test_quality_of_held_out_texts(spark):
     assert score_quality(docs, None, into="s").first().s == 0.5
 
 
+def test_line_marginals_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    field = LineField(rng.normal(size=4), rng.normal(size=(2, 2)))
+    first = np.array([0, 1, 6, 9])
+    x = rng.normal(size=(9, 3))
+    good, pairs = field.marginals(x, first)
+    unary, expected = x @ field.line[:-1] + field.line[-1], np.zeros((2, 2))
+    for a, b in zip(first[:-1], first[1:]):
+        total, each = 0.0, np.zeros(b - a)
+        seen = np.zeros((2, 2))
+        for labels in itertools.product((0, 1), repeat=int(b - a)):
+            weight = np.exp(sum(u * y for u, y in zip(unary[a:b], labels)) + sum(field.follow[i, j] for i, j in itertools.pairwise(labels)))
+            total, each = total + weight, each + weight * np.array(labels)
+            for i, j in itertools.pairwise(labels):
+                seen[i, j] += weight
+        assert np.allclose(good[a:b], each / total)
+        expected += seen / total
+    assert np.allclose(pairs, expected)
+
+
+def test_classifiers_fit_on_as_many_features_as_they_may_gather(spark):
+    rng = random.Random(7)
+    truth = [i % 2 for i in range(60)]
+    docs = documents(spark, [sentence(rng, 30) + "\n" + ("fine words" if t else "grotty ## $$ %%") for t in truth])
+    quality, toxic = _labels(spark, "quality", truth), _labels(spark, "toxic", [1 - t for t in truth])
+    few = fit_line_field(docs, quality, most_bytes=3000)
+    assert few is not None and not np.allclose(few.line, fit_line_field(docs, quality).line)
+    assert fit_line_field(docs, quality, most_bytes=10) is None and fit_toxicity(docs, toxic, most_bytes=10) is None
+    # One labelled text is too long to fit on beside the others, which still count.
+    long_one = documents(spark, ["\n" * 50_000]).union(docs.where("doc_id > 0"))
+    assert fit_line_field(long_one, quality, most_bytes=100_000) is not None
+
+
+def test_sparse_fit_equals_the_dense_one():
+    rng = np.random.default_rng(5)
+    x = (rng.random((200, 12)) < 0.3).astype(float)
+    y = (rng.random(200) < 1 / (1 + np.exp(1 - 2 * x[:, 0] - x[:, 1]))).astype(int)
+    change = np.zeros(12)
+    change[[0, 3]] = 1, -1
+    dense = fit_logistic(x, y, 0.5, 10 * np.outer(change, change))
+    where, which = np.nonzero(x)
+    sparse = fit_sparse_logistic(where, which, y, np.full(12, 0.5), lambda w: 10 * (change @ w) * change)
+    assert np.allclose(dense, sparse, atol=2e-3)
+
+
+def test_toxicity_knows_every_insult_it_has_seen_and_swaps_within_a_language(spark):
+    rng = random.Random(9)
+    # Made-up insults, far more than there are texts, each in a few of them.
+    insults = ["".join(rng.choice("bcdfgklmnprst") + rng.choice("aeiou") for _ in range(5)) for _ in range(600)]
+    toxic = lambda i: f"{sentence(rng, 15)} " + " ".join(insults[(i * 3 + k * 200) % 600] for k in range(3))
+    truth = [int(i % 2 == 0) for i in range(2000)]
+    new = [f"{sentence(rng, 15)} {' '.join(rng.sample(insults, 3))}" for _ in range(100)] + [sentence(rng, 18) for _ in range(100)]
+    docs = documents(spark, [toxic(i // 2) if t else sentence(rng, 18) for i, t in enumerate(truth)] + new)
+    scores = {r.doc_id: r.s for r in score_toxicity(docs, fit_toxicity(docs, _labels(spark, "toxic", truth)), into="s").collect()}
+    assert sum((scores[2000 + i] >= 0.5) == (i < 100) for i in range(200)) >= 195
+    held = np.array([[True, False, False, True, False], [False, False, False, False, False]])
+    weights = _swap_weights(held, np.array([0, 0, 0, 1, 1]))
+    assert weights.tolist() == [[0, 0.5, 0.5, 0, 0], [0] * 5, [0] * 5, [0, 0, 0, 0, 1], [0] * 5]
+
+
 def test_toxicity_does_not_follow_the_mention_of_a_group(spark):
     rng = random.Random(2)
     # Insults mostly stand beside one group's name, as in skewed data, and half of the texts have none.
