@@ -8,7 +8,9 @@ other than the commonest ones of its language must stand in the aligned stretch:
 Only places where such an alignment can be are aligned, and none of them is left out: an alignment of score ``s`` has at
 most one run of matches more than it has edits, so ``s - 1`` pairs of neighbouring words at least are the same in both,
 and with an item of ``n`` words it spans ``2 * n - s`` words of the text at most. Where a text has fewer of the item's pairs
-that close together, the item isn't there. What is found in a text therefore doesn't depend on the other texts.
+that close together, the item isn't there. And whichever ``s - 2`` of its pairs are left out, one of the others stands in every
+match: so the commonest are left out at first, and only around the rest are all pairs counted. What is found in a text therefore
+doesn't depend on the other texts.
 
 The items are taken in blocks of at most ``BLOCK_CHARS`` characters, each sent along with the tasks, so texts are
 never shuffled and any number of items can be tested. Words are compared in lower case.
@@ -62,6 +64,11 @@ def _lookup(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return at[hit], place[hit]
 
 
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``begin : begin + count``, one range after the other."""
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def smith_waterman(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Score of the best local alignment of two word sequences, and the end of its words in ``text``; the first of equals."""
     steps = np.arange(len(text) + 1)
@@ -93,34 +100,60 @@ class _Items:
         at, owner = windows(np.concatenate(([0], np.cumsum(self.length))), 2)
         joined = np.concatenate([*self.words, np.empty(0, dtype=np.uint64)])
         self.pairs, pair = np.unique(RollingHash(WORD_BASE).spans(joined, at, at + 2), return_inverse=True)
-        self.owner, self.pair = np.divmod(np.unique(owner * len(self.pairs) + pair), len(self.pairs))
+        own, self.times = np.unique(owner * len(self.pairs) + pair, return_counts=True)
+        self.owner, self.pair = np.divmod(own, len(self.pairs))
 
     def holds_content(self, which: int, text: np.ndarray) -> bool:
         """Whether enough of an item's own words stand in a stretch of text."""
         content = self.content[which]
         return np.isin(content, text).sum() >= LEAST_CONTENT * len(content)
 
+    def _rare(self, often: np.ndarray, edge: np.ndarray) -> np.ndarray:
+        """Which pairs of each item to look for at first: all but the commonest, of which no match can consist."""
+        order = np.lexsort((-often[self.pair], self.owner))
+        upto = np.cumsum(self.times[order])
+        before = np.concatenate(([0], upto))[edge[self.owner[order]]]
+        rare = np.empty(len(order), dtype=bool)
+        rare[order] = upto - before > self.least[self.owner[order]] - 2
+        return rare
+
     def places(self, words: Words, pair_hash: np.ndarray, at: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, and the first and last word of every stretch where the item may stand. ``pair_hash`` belongs to
         the pairs of words that start at ``at`` in ``text``."""
         hit, pair = _lookup(self.pairs, pair_hash)
-        hit = hit[np.argsort(pair, kind="stable")]
-        count = np.bincount(pair, minlength=len(self.pairs))
-        begin, count = (np.cumsum(count) - count)[self.pair], count[self.pair]
+        order = np.argsort(pair, kind="stable")
+        hit, pair = hit[order], pair[order]
+        often = np.bincount(pair, minlength=len(self.pairs))
+        begin = np.cumsum(often) - often
         # Texts stand further apart than two spans, and so do items.
         apart = 2 * int(self.span.max()) + 1
         text_at = words.first + np.arange(len(words.first)) * apart
         total = int(text_at[-1]) + apart
+        hit_at = at[hit] + text[hit] * apart
+        placed = pair * total + hit_at
         edge = np.searchsorted(self.owner, np.arange(len(self.ids) + 1))
-        upto = np.concatenate(([0], np.cumsum(count)))[edge]
+        rare = self._rare(often, edge)
+        upto = np.concatenate(([0], np.cumsum(np.where(rare, often[self.pair], 0))))[edge]
         start = end = 0
         while end < len(self.ids):
             # All pairs of an item together; each is at most once at a word of the texts.
             start, end = end, max(end + 1, int(np.searchsorted(upto, upto[end] + PAIRS_AT_ONCE, "right")) - 1)
-            some = slice(edge[start], edge[end])
-            n = count[some]
-            which = hit[np.repeat(begin[some], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-            place = np.sort(np.repeat(self.owner[some], n) * total + at[which] + text[which] * apart)
+            some = edge[start] + np.flatnonzero(rare[edge[start] : edge[end]])
+            place = np.sort(np.repeat(self.owner[some], often[self.pair[some]]) * total + hit_at[_ranges(begin[self.pair[some]], often[self.pair[some]])])
+            if not len(place):
+                continue
+            # Around these, all pairs of the item.
+            item = place // total
+            new = np.flatnonzero(np.diff(place, prepend=-total) > 2 * self.span[item])
+            item, low = item[new], place[new]
+            high = place[np.append(new[1:], len(place)) - 1]
+            pairs = edge[item + 1] - edge[item]
+            own = self.pair[_ranges(edge[item], pairs)] * total
+            reach = self.span[item]
+            low, high = np.maximum(low - item * total - reach, 0), high - item * total + reach
+            first = np.searchsorted(placed, own + np.repeat(low, pairs))
+            count = np.searchsorted(placed, own + np.repeat(high, pairs), "right") - first
+            place = np.sort(np.repeat(np.repeat(item, pairs), count) * total + hit_at[_ranges(first, count)])
             item = place // total
             full = np.arange(len(place)) + self.least[item] - 2
             inside = full < len(place)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from cohortforge.llm import decontamination
 from cohortforge.llm.decontamination import benchmark_matches
 from cohortforge.llm.labelled import fit_logistic, fit_sparse_logistic
 from cohortforge.llm.mixing import mix_sources, plan_mix, source_targets
@@ -156,6 +157,35 @@ def test_short_items_are_found_with_changed_words_everywhere(spark):
     assert [[(m.item_id, m.score) for m in r.matches] for r in found] == [[(i, 9 / 16)] for i in range(4)]
 
 
+def _best_alignment(item, text):
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for k, other in enumerate(text):
+            row.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_matches_equal_aligning_every_item_with_every_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "LEAST_CONTENT", 0)
+    rng = random.Random(11)
+    # Few different words, so that pairs of them stand in many texts and repeat within items.
+    words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(4000)]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    items = [some(rng.randrange(3, 25)) for _ in range(40)] + [["a", "b"] * 6]
+    texts = [some(rng.randrange(120)) for _ in range(30)]
+    for item in items:
+        edited = [rng.choice(words) if rng.random() < 0.2 else w for w in item if rng.random() < 0.9]
+        texts.append(some(30) + edited + some(30))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = benchmark_matches(documents(spark, [" ".join(x) for x in texts]), benchmark).collect()
+    found = {(r.doc_id, m.item_id): round(m.score * len(items[m.item_id])) for r in got for m in r.matches}
+    every = {(d, i): _best_alignment(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {k: s for k, s in every.items() if s >= max(4, 0.4 * len(items[k[1]]))}
+    assert 40 < len(found) < len(every) / 2
+
+
 def test_common_phrases_are_no_leak(spark):
     items = ["Which river is one of the most polluted in Europe?", "It is one of the oldest towns on the coast, and it was founded by a king."]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
