@@ -10,11 +10,12 @@ Repeats inside one slice of the input are resolved before the shuffle, so a pass
 texts share sends one row per slice, not one per text. Rows of a seed are then read in order of id and
 position, and a window seen before is a repeat; a task keeps only the windows of the seed it is reading.
 Five words that very many texts share, each followed by words of its own, would make one seed of as many windows. Such seeds
-are found first, and their windows are dealt out by their whole hashes instead.
+are found first, and their windows are dealt out by their whole hashes instead. The tasks know them by the first bits of
+their hashes, which takes 8 MB at most; a seed that shares these bits with one is dealt out too, which changes no result.
 
 Rows: null or empty texts have no words and stay. A null id counts as smaller than any other. Rows with
 the same id and text are one document: what is removed from one is removed from each. Texts shorter than
-a window lose nothing. Other columns pass through unchanged.
+a window lose nothing. Other columns pass through unchanged. Ids must be whole numbers or strings of such; others raise an error.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ SEED_WORDS = 5
 HASH_BYTES = 6
 """Bytes of each window's hash that are sent; windows are only compared with others of the same 64-bit seed."""
 
-COMMON_SHARE = 1e-5
-"""Seeds that at least this share of all windows has are common; so there are at most 100,000 of them."""
-COMMON_WINDOWS = 20_000
-"""Seeds of fewer windows than this are not worth splitting."""
+COMMON_WINDOWS = 1_000_000
+"""Seeds of about this many windows and more are common. A task holds the windows of one seed, some 50 bytes each."""
+MARK_BITS = 26
+"""Common seeds are marked in a bitmap by this many of their first bits, in pieces of ``PIECE_BITS``."""
+PIECE_BITS = 15
 COUNTED_BITS = 7
 """To find common seeds, one window in ``2 ** COUNTED_BITS`` is counted. What is removed doesn't depend on it."""
 
@@ -80,30 +82,39 @@ def _hashed_windows(words: Words, over_words: RollingHash, window: int) -> tuple
 
 
 def _counted_seeds(window: int):
-    """How many of a slice's counted windows have each seed, and under a null seed how many there are."""
+    """How many of a slice's counted windows have each seed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
         for part in text_slices(batches):
             _, _, whole, seed = _hashed_windows(Words(part.column("text"), over_bytes), over_words, window)
             own, counts = np.unique(seed[whole >> np.uint64(64 - COUNTED_BITS) == 0], return_counts=True)
-            seeds = pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(own.view(np.int64))])
-            yield pa.RecordBatch.from_arrays([seeds, pa.array(np.concatenate(([counts.sum()], counts)).astype(np.int64))], names=["seed", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(counts.astype(np.int64))], names=["seed", "n"])
 
     return run
 
 
-def common_seeds(texts: DataFrame, window: int, least: int = COMMON_WINDOWS) -> np.ndarray:
-    """Sorted seeds that about ``COMMON_SHARE`` of all windows have, and ``least`` windows at least."""
+def common_seeds(texts: DataFrame, window: int, least: int = COMMON_WINDOWS) -> dict[int, bytes]:
+    """The bitmap of seeds that about ``least`` windows have, without its empty pieces: each piece's number and bits."""
     counts = texts.mapInArrow(_counted_seeds(window), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("seed").isNull() | (F.col("n") >= least / 2**COUNTED_BITS))
-    # No more seeds than this can have the share, so the limit leaves none out.
-    rows = often.orderBy(F.col("seed").isNotNull(), F.desc("n")).limit(int(1 / COMMON_SHARE) + 1).collect()
-    found = [r.seed for r in rows[1:] if r.n >= COMMON_SHARE * rows[0].n]
-    return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
+    mark = F.shiftrightunsigned("seed", 64 - MARK_BITS)
+    common = counts.where(F.col("n") >= least / 2**COUNTED_BITS).select(mark.alias("mark"))
+    pieces = common.groupBy(F.shiftright("mark", PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(F.col("mark") % 2**PIECE_BITS).alias("bits"))
+    # At most 2 ** (MARK_BITS - PIECE_BITS) pieces of 4 KB.
+    return {r.piece: bytes(r.bits) for r in pieces.collect()}
 
 
-def _window_runs(window: int, common: np.ndarray):
+def _is_common(seed: np.ndarray, pieces: dict[int, bytes]) -> np.ndarray:
+    """Which seeds have their mark in the bitmap."""
+    numbers = np.array(sorted(pieces), dtype=np.int64)
+    bits = np.frombuffer(b"".join(pieces[n] for n in numbers), dtype=np.uint8).reshape(len(numbers), -1)
+    mark = (seed >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    piece, place = mark >> PIECE_BITS, mark % 2**PIECE_BITS
+    row = np.minimum(np.searchsorted(numbers, piece), len(numbers) - 1)
+    return (numbers[row] == piece) & (bits[row, place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1)
+
+
+def _window_runs(window: int, common: dict[int, bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         over_bytes, over_words = RollingHash(BYTE_BASE), RollingHash(WORD_BASE)
         for part in text_slices(batches):
@@ -118,9 +129,8 @@ def _window_runs(window: int, common: np.ndarray):
             at, text, whole, seed = _hashed_windows(words, over_words, window)
             if not len(at):
                 continue
-            if len(common):
-                place = np.minimum(np.searchsorted(common, seed), len(common) - 1)
-                seed = np.where(common[place] == seed, whole, seed)
+            if common:
+                seed = np.where(_is_common(seed, common), whole, seed)
             repeated = _first_seen(whole) != np.arange(len(whole))
             offset = (at - words.first[text]).astype(np.int32)
 
@@ -199,8 +209,8 @@ def repeated_spans(
 ) -> DataFrame:
     """Word spans ``[start, end)`` to remove: ``id``, ``text_key`` (a hash of the text), ``spans``.
 
-    Spans of one text may overlap; texts without repeats have no row. Seeds of fewer than
-    ``common_windows`` windows are never split.
+    Spans of one text may overlap; texts without repeats have no row. Seeds of about
+    ``common_windows`` windows and more are split.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortforge.llm.components import connected_components
 from cohortforge.llm.simhash import keep_one_per_group, near_duplicate_groups, near_links
 from cohortforge.llm.spot_signatures import likeness, near_duplicates, signatures
-from cohortforge.llm.substring_dedup import common_seeds, remove_repeats, repeated_spans
+from cohortforge.llm.substring_dedup import _is_common, common_seeds, remove_repeats, repeated_spans
 from cohortforge.staging import Workspace
 
 from .helpers import documents, odd_documents, sentence
@@ -48,6 +48,11 @@ def test_common_seeds_are_split_without_a_change(spark):
     texts = [f"{sentence(rng, 25)} in the middle of the night {sentence(rng, 25)} {passage if i % 3 else ''}" for i in range(200)]
     docs = documents(spark, texts).repartition(5)
     assert len(common_seeds(docs.select("text"), 20, least=200)) > 0
+    # The seeds found are those of so many windows, and few others share their first bits.
+    seeds = np.random.default_rng(1).integers(0, 2**64, 10_000, dtype=np.uint64)
+    marks = {int(x) >> 38 for x in seeds[:100]}
+    pieces = {p: sum(1 << (m % 2**15) for m in marks if m >> 15 == p).to_bytes(4096, "little") for p in {m >> 15 for m in marks}}
+    assert [int(x) >> 38 in marks for x in seeds] == list(_is_common(seeds, pieces))
     find = lambda least: sorted((r.id, sorted({i for s in r.spans for i in range(s.start, s.end)})) for r in repeated_spans(docs, common_windows=least).collect())
     assert find(1) == find(200) == find(10**9) and len(find(1)) > 100
 
