@@ -6,7 +6,9 @@ tables, get signatures too: every eighth content word, picked by its hash, also
 signatures' hashes, and two texts are as alike as the Jaccard similarity of their sets.
 
 :func:`near_duplicates` compares sets only within ranges of similar size, and only those that share one of their rarest
-signatures; both tests leave out no pair above the threshold.
+signatures; both tests leave out no pair above the threshold. Among the sets that share a signature, each is first compared with
+one leader only. After that only sets of different groups are compared, so thousands of slightly different copies cost one
+comparison each, not one a pair.
 
 Rows: null and empty texts have an empty fingerprint and are alike only to each other. Texts without any letter have one
 signature, the whole text. Null ids belong to a group but name one only if it has no other.
@@ -68,12 +70,14 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """``id`` and ``component`` of every row: the smallest id reachable over pairs of texts at least ``threshold`` alike."""
-    workspace = Workspace.fresh(docs.sparkSession, "spot-signatures")
-    prints = docs.select(F.col(id_col).alias("id"), signatures(F.coalesce(F.col(text_col), F.lit(""))).alias("set"))
-    prints = workspace.write(prints.withColumn("node", F.xxhash64("set")), "prints")
-    nodes = workspace.write(prints.groupBy("node").agg(F.first("set").alias("set"), F.min("id").alias("least")), "nodes")
+def _alike(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets are at least ``threshold`` alike."""
+    one, other = (nodes.select(F.col("node").alias(x), F.col("set").alias(f"{x}_set")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where(likeness(F.col("a_set"), F.col("b_set")) >= threshold).select("a", "b")
+
+
+def near_links(nodes: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
+    """Pairs (``a``, ``b``) of alike sets that connect the same ``nodes`` (``node``, ``set``) as all such pairs would."""
     each = nodes.select("node", F.size("set").alias("n"), F.explode("set").alias("signature"))
     rarity = each.groupBy("signature").agg(F.count("*").alias("holders"))
     rare_first = F.array_sort(F.collect_list(F.struct("holders", "signature")))
@@ -83,11 +87,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Signatures that no other set holds are the rarest and take their places without a row.
     kept = F.slice("order", 1, F.greatest(F.lit(0), needed - (F.col("n") - F.col("shared"))).cast("int"))
     size_range = F.floor(F.log(F.col("n").cast("double")) / math.log(1 / threshold) + 1e-9)
-    keys = keys.select("node", size_range.alias("range"), F.explode(kept).alias("key")).select("node", "range", F.col("key.signature").alias("signature"))
-    there = keys.select(F.col("node").alias("other"), F.explode(F.array(F.col("range"), F.col("range") + 1)).alias("range"), "signature", F.col("range").alias("own"))
-    pairs = keys.join(there, ["signature", "range"]).where("own < range or node < other").select("node", "other").distinct()
-    a, b = nodes.select("node", F.col("set").alias("a")), nodes.select(F.col("node").alias("other"), F.col("set").alias("b"))
-    links = pairs.join(a, "node").join(b, "other").where(likeness(F.col("a"), F.col("b")) >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    keys = keys.select("node", size_range.alias("own"), F.explode(kept).alias("key"))
+    # A bucket is a signature and a range of sizes, with the sets of the range below as well.
+    bucket = ["signature", "range"]
+    members = keys.select("node", "own", F.col("key.signature").alias("signature"), F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("range"))
+    members = workspace.write(members, "members")
+
+    leaders = members.groupBy(*bucket).agg(F.min("node").alias("a"))
+    to_leaders = members.join(leaders, bucket).where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    links = workspace.write(_alike(to_leaders, nodes, threshold), "links-to-leaders")
+    groups = connected_components(links, workspace.sub("leaders")).withColumnRenamed("component", "found")
+    placed = workspace.write(members.join(groups, "node", "left").withColumn("group", F.coalesce("found", "node")).drop("found"), "placed")
+
+    sizes = placed.groupBy(*bucket, "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy(*bucket).agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+    mixed = placed.join(largest.where("groups > 1"), bucket)
+    # Of two sets in different groups, one at least is outside the bucket's largest.
+    outside = mixed.where("group <> largest").select(*bucket, F.col("node").alias("x"), F.col("group").alias("x_group"), F.col("own").alias("x_own"))
+    between = outside.join(mixed, bucket).where("x_group <> group and (x_own = range or own = range)")
+    return links.union(_alike(between.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct(), nodes, threshold))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+    """``id`` and ``component`` of every row: the smallest id reachable over pairs of texts at least ``threshold`` alike."""
+    workspace = Workspace.fresh(docs.sparkSession, "spot-signatures")
+    prints = docs.select(F.col(id_col).alias("id"), signatures(F.coalesce(F.col(text_col), F.lit(""))).alias("set"))
+    prints = workspace.write(prints.withColumn("node", F.xxhash64("set")), "prints")
+    nodes = workspace.write(prints.groupBy("node").agg(F.first("set").alias("set"), F.min("id").alias("least")), "nodes")
+    links = near_links(nodes, threshold, workspace)
     groups = connected_components(links, workspace.sub("components")).withColumnRenamed("node", "__node")
     grouped = nodes.join(groups, nodes.node == F.col("__node"), "left").select("node", "least", F.coalesce("component", "node").alias("group"))
     least = grouped.groupBy("group").agg(F.min("least").alias("component"))

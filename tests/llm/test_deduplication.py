@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from cohortforge.llm import spot_signatures
 from cohortforge.llm.components import connected_components
 from cohortforge.llm.simhash import keep_one_per_group, near_duplicate_groups, near_links
 from cohortforge.llm.spot_signatures import likeness, near_duplicates, signatures
@@ -140,6 +141,21 @@ def test_similar_texts_equal_all_pairs_above_the_threshold(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_slightly_different_copies_are_not_compared_pair_by_pair(spark):
+    rng = random.Random(9)
+    # Signatures are of letters only.
+    word = lambda: "".join(rng.choices("bcdfghjklm", k=7))
+    base = [rng.choice(["the", "of", "and"]) if i % 2 else word() for i in range(400)]
+    copies = [" ".join(base[:i] + [f"changed{chr(97 + i % 26)}{chr(97 + i // 26)}"] + base[i + 1 :]) for i in range(300)]
+    docs = documents(spark, copies + [" ".join(word() for _ in range(200)) for _ in range(20)])
+    nodes = docs.select(signatures(F.col("text")).alias("set")).distinct().withColumn("node", F.xxhash64("set"))
+    workspace = Workspace.fresh(spark, "copies")
+    nodes = workspace.write(nodes, "nodes")
+    many = nodes.count()
+    assert many > 200 and many - 25 < spot_signatures.near_links(nodes, 0.8, workspace).count() < many**2 / 8
+    assert Counter(r.component for r in near_duplicates(docs).collect())[0] == 300
+
+
 def test_likeness_of_small_sets(spark):
     row = spark.sql("select array(1, 2, 3) a, array(2, 3, 4) b, cast(array() as array<int>) e").select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("e")), likeness(F.col("e"), F.col("e"))).first()
     assert tuple(row) == (0.5, 0.0, 1.0)
