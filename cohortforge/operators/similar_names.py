@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..staging import Workspace
 
-TRIED_FIRST = 3
-"""Pieces of a name that are looked up to find a first match, which then limits the search."""
+NAMES_PER_TASK = 4_096
+CANDIDATES_PER_TASK = 65_536
+"""Names and candidates that one task compares; both are held in memory, with about 150 bytes each."""
 
 
 def name_pieces(name: Column) -> Column:
@@ -21,37 +27,68 @@ def name_pieces(name: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, cut)))
 
 
+def piece_text(name: Column) -> Column:
+    """A name's pieces in order as one text, three characters each: equal for names that have the same pieces."""
+    return F.array_join(F.array_sort(name_pieces(name)), "")
+
+
+def _codes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Every piece of ``texts`` as a number, one text after the other, and how many each text has."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.int64).reshape(-1, 3)
+    return points[:, 0] << 42 | points[:, 1] << 21 | points[:, 2], texts.str.len().to_numpy() // 3
+
+
+def _best_of_block(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """For each row of ``asked`` the most similar row of ``known``, by counting shared pieces in lists of their holders."""
+    if asked.empty or known.empty:
+        return pd.DataFrame({"pieces": [], "id": [], "similarity": []})
+    known = known.sort_values("id", ignore_index=True)
+    codes, sizes = _codes(known["pieces"])
+    order = np.argsort(codes, kind="stable")
+    holders = np.repeat(np.arange(len(known)), sizes)[order]
+    pieces, starts = np.unique(codes[order], return_index=True)
+    ends = np.append(starts[1:], len(holders))
+
+    wanted, counts = _codes(asked["pieces"])
+    at = np.minimum(np.searchsorted(pieces, wanted), len(pieces) - 1)
+    found = pieces[at] == wanted
+    rows, last = [], 0
+    for text, n in zip(asked["pieces"], counts.tolist()):
+        own = at[last : last + n][found[last : last + n]]
+        last += n
+        if len(own):
+            shared = np.bincount(np.concatenate([holders[starts[k] : ends[k]] for k in own.tolist()]), minlength=len(known))
+            similarity = shared / (n + sizes - shared)
+            best = int(similarity.argmax())  # the first of equals, which has the smallest id
+            rows.append((text, known["id"][best], similarity[best]))
+    return pd.DataFrame(rows, columns=["pieces", "id", "similarity"])
+
+
 def most_similar(names: DataFrame, candidates: DataFrame, ws: Workspace) -> DataFrame:
     """Every distinct ``name`` of ``names`` with the ``id`` of the most similar row of ``candidates`` (``id``, ``name``).
 
     ``similarity`` is the number of pieces in both names divided by the number in either; the smallest ``id`` of equals is taken.
     Names that share no piece with any candidate have a null ``id`` and similarity 0.
 
-    The result is exact, but few pairs are compared. A name is first matched through its rarest pieces. A better match must share a
-    known number of pieces with it, so all but that many, and one more, are enough to find it: again the rarest.
+    The result is exact. Names with the same pieces are searched once, and not at all if a candidate has just these. The others
+    are compared with all candidates, a block of names with a block of candidates in each task.
     """
-    known = ws.write(candidates.select("id", name_pieces(F.col("name")).alias("pieces")).filter(F.size("pieces") > 0), "candidates")
-    holders = known.select("id", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    holders = ws.write(holders, "holders")
-    often = holders.groupBy("piece").agg(F.count(F.lit(1)).alias("often"))
-    asked = names.select("name").distinct().withColumn("own", name_pieces(F.col("name")))
-    rarest = Window.partitionBy("name").orderBy(F.coalesce("often", F.lit(0)), "piece")
-    wanted = asked.select("name", F.size("own").alias("n"), F.explode("own").alias("piece")).join(often, "piece", "left").withColumn("rank", F.row_number().over(rarest))
-    # Pieces that no candidate has come first and cost nothing; those tried are the next ones.
-    unknown = F.sum(F.when(F.col("often").isNull(), 1).otherwise(0)).over(Window.partitionBy("name"))
-    wanted = ws.write(wanted.withColumn("unknown", unknown).filter("often is not null"), "wanted")
-
-    def compared(looked_up: DataFrame) -> DataFrame:
-        pairs = looked_up.join(holders, "piece").filter(F.col("size").between(F.col("least") * F.col("n") - 1e-6, F.col("n") / F.col("least") + 1e-6))
-        pairs = pairs.select("name", "id").distinct().join(known, "id").join(asked, "name")
-        shared = F.size(F.array_intersect("own", "pieces"))
-        similarity = shared / (F.size("own") + F.size("pieces") - shared)
-        best = pairs.groupBy("name").agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("id")).alias("less"))).alias("best"))
-        return best.select("name", (-F.col("best.less")).alias("id"), "best.similarity")
-
-    first = ws.write(compared(wanted.filter(F.col("rank") <= F.col("unknown") + TRIED_FIRST).withColumn("least", F.lit(1e-9))), "first")
-    bounded = wanted.join(first.select("name", F.col("similarity").alias("least")), "name")
-    enough = F.col("n") - F.ceil(F.col("least") * F.col("n") - 1e-6) + 1
-    return names.select("name").distinct().join(compared(bounded.filter(F.col("rank") <= enough)), "name", "left").select(
-        "name", "id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")
-    )
+    known = candidates.select(F.col("id").cast("long").alias("id"), piece_text(F.col("name")).alias("pieces")).filter("pieces != ''")
+    known = ws.write(known.groupBy("pieces").agg(F.min("id").alias("id")), "candidates")
+    asked = ws.write(names.select("name").distinct().withColumn("pieces", piece_text(F.col("name"))), "asked")
+    open_ = ws.write(asked.filter("pieces != ''").select("pieces").distinct().join(known, "pieces", "left_anti"), "searched")
+
+    parts = 1 + open_.count() // NAMES_PER_TASK
+    blocks = 1 + known.count() // CANDIDATES_PER_TASK
+    dealt = lambda n: F.pmod(F.xxhash64("pieces"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # A number of partitions that is given is kept: the rows are few, but their comparison is long.
+    left = open_.select("pieces", dealt(parts).alias("part"), every(blocks).alias("block")).repartition(2 * parts * blocks, "part", "block")
+    right = known.select("id", "pieces", dealt(blocks).alias("block"), every(parts).alias("part")).repartition(2 * parts * blocks, "part", "block")
+    found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInPandas(_best_of_block, "pieces string, id long, similarity double")
+    best = found.groupBy("pieces").agg(F.max(F.struct("similarity", (-F.col("id")).alias("less"))).alias("best"))
+    matched = best.select("pieces", (-F.col("best.less")).alias("id"), "best.similarity").unionByName(known.withColumn("similarity", F.lit(1.0)))
+    return asked.join(matched, "pieces", "left").select("name", "id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.overlap import shared_members
 from cohortforge.operators.replacement import current_concepts, replacement_links
+from cohortforge.operators import similar_names
 from cohortforge.operators.similar_names import most_similar
 from cohortforge.staging import Workspace
 
@@ -60,6 +61,20 @@ def test_most_similar_equals_comparing_every_pair(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_names_are_compared_in_blocks_of_bounded_size(spark, monkeypatch):
+    """Names share most of their pieces here, so that looking up pieces would pair nearly all of them."""
+    monkeypatch.setattr(similar_names, "NAMES_PER_TASK", 30)
+    monkeypatch.setattr(similar_names, "CANDIDATES_PER_TASK", 40)
+    rng = random.Random(3)
+    name = lambda: " ".join(rng.choices(["chronic", "chronical", "kidney", "kidneys", "disease", "diseased", "stage"], k=4))
+    candidates, names = [(i, name()) for i in range(150)], {name() for _ in range(120)}
+    found = most_similar(
+        spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame(candidates, "id long, name string"), Workspace.fresh(spark, "blocks")
+    )
+    best = lambda n: min((-len(pieces(n) & pieces(c)) / len(pieces(n) | pieces(c)), i) for i, c in candidates)
+    assert {(r.name, -r.similarity, r.id) for r in found.collect()} == {(n, *best(n)) for n in names}
+
+
 def test_shared_members_are_exact_for_small_groups_and_close_for_large(spark):
     ranges = {1: (0, 40_000), 2: (10_000, 60_000), 3: (39_000, 39_500), 4: (0, 900), 5: (59_999, 61_000), 6: (10_000, 60_000)}
     rows = spark.createDataFrame([(g, a, b) for g, (a, b) in ranges.items()], "group int, a int, b int")
