@@ -15,14 +15,17 @@ def month_of(time: str | Column) -> Column:
     return F.trunc(F.col(time).cast("date") if isinstance(time, str) else time.cast("date"), "month")
 
 
-def carry_forward(events: DataFrame, dates: DataFrame, keys: list[str], time_col: str, value_col: str, date_col: str) -> DataFrame:
+def carry_forward(
+    events: DataFrame, dates: DataFrame, keys: list[str], time_col: str, value_col: str, date_col: str, tasks: int | None = None
+) -> DataFrame:
     """``dates`` with the last event of the same ``keys`` up to each of them: its ``time_col`` and ``value_col``.
 
     An event at the very date counts. Of events at one time the largest value is taken. Both new columns are null before the
     first event; rows with a null key or date are left out.
 
     The sweep runs within months. What earlier months leave behind is one row for each, swept on its own, so a key that
-    holds most events is spread over as many tasks as it has months.
+    holds most events is spread over as many tasks as it has months. ``tasks`` sets how many share the sweep; by default the
+    session's settings do, and then each sorts more the more data there is.
     """
     event = F.struct(F.col(time_col).alias("at"), F.col(value_col).alias("value"))
     known = [F.col(k).isNotNull() for k in keys]
@@ -35,6 +38,8 @@ def carry_forward(events: DataFrame, dates: DataFrame, keys: list[str], time_col
     line = happened.unionByName(asked, allowMissingColumns=True).withColumn("_month", month_of("_at"))
     for condition in known:
         line = line.filter(condition)
+    if tasks is not None:
+        line = line.repartition(tasks, *keys, "_month")
 
     within = Window.partitionBy(*keys, "_month").orderBy("_at", "_asked", "_event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = line.withColumn("_last", F.last("_event", ignorenulls=True).over(within)).filter("_asked")

@@ -19,6 +19,9 @@ from ..operators.timeline import carry_forward
 from ..tables import Tables
 from .raw import DEFAULT_PHRASE
 
+MEASUREMENTS_PER_TASK = 50_000
+"""Each is carried to the visits after it, so a task sorts several times as many rows."""
+
 
 def admission_dates(admissions: DataFrame) -> DataFrame:
     """Each admission once, as ``(subject_id, hadm_id, index_date)``."""
@@ -75,6 +78,8 @@ def visit_tall_features(spark: SparkSession, source_dir: str, root: int = AFIB_R
     first = t["condition_occurrence"].groupBy("person_id", "condition_concept_id").agg(F.min("condition_start_date").alias("since"))
     first = feature_ops.exclude_target_events(first, t["concept_ancestor"], root)
     first = vocab_ops.decode_concepts(first, t["concept"], "condition_concept_id", "name", required=True, valid_only=True)
+    # Concepts with one name are put together before the visits multiply them.
+    first = first.groupBy("person_id", "name").agg(F.min("since").alias("since"))
     conditions = visits.join(first, "person_id").filter(F.col("since") <= F.col("index_date")).select(
         *visits.columns, F.concat(F.lit("condition_"), "name").alias("feature_name"), F.lit(1.0).alias("feature_value")
     )
@@ -83,8 +88,9 @@ def visit_tall_features(spark: SparkSession, source_dir: str, root: int = AFIB_R
     values = values.join(vocab_ops.valid_concepts(t["concept"]).select(F.col("concept_id").alias("measurement_concept_id")), "measurement_concept_id", "left_semi")
     # A person is asked only for what was ever measured on them.
     dates = visits.join(values.select("person_id", "measurement_concept_id").distinct(), "person_id")
-    latest = carry_forward(values, dates, ["person_id", "measurement_concept_id"], "measurement_date", "value_as_number", "index_date")
+    tasks = 1 + t["measurement"].count() // MEASUREMENTS_PER_TASK
+    latest = carry_forward(values, dates, ["person_id", "measurement_concept_id"], "measurement_date", "value_as_number", "index_date", tasks)
     latest = latest.filter(F.col("value_as_number").isNotNull())
     named = vocab_ops.decode_concepts(latest, t["concept"], "measurement_concept_id", "name", required=True, valid_only=True)
     measurements = named.select(*visits.columns, F.concat(F.lit("measurement_"), "name").alias("feature_name"), F.col("value_as_number").alias("feature_value"))
-    return conditions.unionByName(measurements).groupBy(*visits.columns, "feature_name").agg(F.max("feature_value").alias("feature_value"))
+    return conditions.unionByName(measurements.groupBy(*visits.columns, "feature_name").agg(F.max("feature_value").alias("feature_value")))

@@ -24,6 +24,17 @@ def test_carry_forward_equals_a_plain_search(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_visits_are_swept_in_more_tasks_the_more_was_measured(spark, sf0001, monkeypatch):
+    swept = []
+    sweep = history.carry_forward
+    monkeypatch.setattr(history, "carry_forward", lambda *args: swept.append(args[-1]) or sweep(*args))
+    usual = history.visit_tall_features(spark, sf0001)
+    monkeypatch.setattr(history, "MEASUREMENTS_PER_TASK", 50)
+    spread = history.visit_tall_features(spark, sf0001)
+    assert swept == [1 + spark.read.parquet(f"{sf0001}/measurement.parquet").count() // n for n in (50_000, 50)] and swept[1] > 8
+    assert usual.count() > 0 and usual.exceptAll(spread).count() == 0 == spread.exceptAll(usual).count()
+
+
 def test_latest_admission_has_the_row_of_the_raw_matrix(spark, odd_dir):
     every = history.admission_feature_matrix(spark, odd_dir)
     usual = raw.raw_feature_matrix_full(spark, odd_dir)
