@@ -3,7 +3,7 @@
 A new admission moves the index date, and with it the lookback: a lab that counted may fall out of it, and one that came after
 the old admission may count now. So a result once given can change or be taken back, which a streaming aggregate can't do.
 
-For each patient and lab the state holds the index and the results from the start of the lookback on. Older ones are dropped, because the
+For each patient the state holds the index and the panel results from the start of the lookback on. Older ones are dropped, because the
 index only moves forward, however late rows arrive. Repeated rows change nothing.
 """
 
@@ -26,42 +26,47 @@ from .jobs import table_stream
 
 _DAY = 86_400_000_000
 _OUTPUT = "subject_id long, itemid long, index_visit_id long, index_date timestamp_ntz, feature_value double"
-_STATE = "index_date long, index_visit_id long, times array<long>, values array<double>"
+_STATE = "index_date long, index_visit_id long, items array<long>, times array<long>, values array<double>"
 
 
 def panel_and_admissions(labs: DataFrame, admissions: DataFrame, panel: dict[int, str]) -> DataFrame:
-    """Both streams as one: panel results, and every admission once for each item of the panel (``hadm_id`` not 0)."""
+    """Both streams as one: panel results, and admissions (``hadm_id`` not 0)."""
+    none = F.lit(0).cast("long")
     results = labs.filter(F.col("valuenum").isNotNull() & F.col("itemid").isin(list(panel)))
-    items = F.array(*[F.lit(item).cast("long") for item in panel])
-    stays = admissions.select("subject_id", F.explode(items).alias("itemid"), F.col("admittime").alias("at"), F.lit(None).cast("double").alias("value"), "hadm_id")
-    return results.select("subject_id", "itemid", F.col("charttime").alias("at"), F.col("valuenum").alias("value"), F.lit(0).cast("long").alias("hadm_id")).union(stays)
+    stays = admissions.select("subject_id", none.alias("itemid"), F.col("admittime").alias("at"), F.lit(None).cast("double").alias("value"), "hadm_id")
+    return results.select("subject_id", "itemid", F.col("charttime").alias("at"), F.col("valuenum").alias("value"), none.alias("hadm_id")).union(stays)
 
 
 def _update(days: int):
-    def latest(index: int, results: dict[int, float]) -> float | None:
-        before = [t for t in results if index - days * _DAY <= t <= index]
-        return results[max(before)] if before else None
+    def latest(index: int | None, results: dict[tuple[int, int], float]) -> dict[int, float]:
+        """Each item's last value in the lookback."""
+        if index is None:
+            return {}
+        return {item: results[item, t] for item, t in sorted(k for k in results if index - days * _DAY <= k[1] <= index)}
 
     def run(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        index, visit, times, values = state.get if state.exists else (None, None, [], [])
-        results = dict(zip(times, values))
-        given = (index, visit, latest(index, results)) if index is not None else (None, None, None)
+        index, visit, items, times, values = state.get if state.exists else (None, None, [], [], [])
+        results = dict(zip(zip(items, times), values))
+        before, given = (index, visit), latest(index, results)
         for part in parts:
             at = part["at"].astype("datetime64[us]").astype("int64")
-            for t, value, hadm in zip(at.tolist(), part["value"].tolist(), part["hadm_id"].tolist()):
+            for item, t, value, hadm in zip(part["itemid"].tolist(), at.tolist(), part["value"].tolist(), part["hadm_id"].tolist()):
                 if hadm:
                     index, visit = max((t, hadm), (index, visit)) if index is not None else (t, hadm)
                 else:
-                    results[t] = max(value, results.get(t, value))
+                    results[item, t] = max(value, results.get((item, t), value))
         if index is not None:
-            results = {t: v for t, v in results.items() if t >= index - days * _DAY}
-        state.update((index, visit, list(results), list(results.values())))
-        now = (index, visit, latest(index, results)) if index is not None else given
+            results = {k: v for k, v in results.items() if k[1] >= index - days * _DAY}
+        state.update((index, visit, [item for item, _ in results], [t for _, t in results], list(results.values())))
+        now = latest(index, results)
         # A null value takes back what was given before.
-        if now != given and not (now[2] is None and given[2] is None):
-            yield pd.DataFrame(
-                {"subject_id": [key[0]], "itemid": [key[1]], "index_visit_id": [visit], "index_date": [pd.Timestamp(index, unit="us")], "feature_value": pd.Series([now[2]], dtype="float64")}
-            )
+        changed = [item for item in {**given, **now} if before != (index, visit) or now.get(item) != given.get(item)]
+        if changed:
+            n = len(changed)
+            yield pd.DataFrame({
+                "subject_id": [key[0]] * n, "itemid": changed, "index_visit_id": [visit] * n, "index_date": [pd.Timestamp(index, unit="us")] * n,
+                "feature_value": pd.Series([now.get(item) for item in changed], dtype="float64"),
+            })
 
     return run
 
@@ -69,7 +74,7 @@ def _update(days: int):
 def current_lab_updates(labs: DataFrame, admissions: DataFrame, panel: dict[int, str] = LAB_PANEL, days: int = 180) -> DataFrame:
     """Changes of each patient's latest panel labs over a lab stream and an admission stream; a null value takes one back."""
     events = panel_and_admissions(labs, admissions, panel)
-    return events.groupBy("subject_id", "itemid").applyInPandasWithState(_update(days), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return events.groupBy("subject_id").applyInPandasWithState(_update(days), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def streaming_current_labs(

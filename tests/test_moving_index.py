@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from cohortforge.operators.features import LAB_PANEL
 from cohortforge.plans.raw import RawCohort
 from cohortforge.staging import Workspace
-from cohortforge.streaming.moving_index import streaming_current_labs
+from cohortforge.streaming.moving_index import panel_and_admissions, streaming_current_labs
 from cohortforge.tables import Tables
 
 
@@ -22,6 +23,12 @@ def test_stream_equals_the_batch_route(spark, odd_dir):
     assert same(streaming_current_labs(spark, odd_dir), batch(spark, odd_dir))
 
 
+def test_an_admission_is_one_event_however_many_labs_the_panel_has(spark, sf0001):
+    t = Tables(spark, sf0001)
+    events = panel_and_admissions(t["labevents"], t["admissions"], LAB_PANEL)
+    assert events.where("hadm_id != 0").count() == t["admissions"].count() > 0
+
+
 def test_results_follow_admissions_that_arrive_in_any_order(spark, sf0001):
     """Each file is a batch of its own, and the files hold neither labs nor admissions in order of time."""
     ws = Workspace.fresh(spark, "late")
