@@ -9,7 +9,7 @@ which keeps names that differ only in case, or that contain dots, apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_COLUMNS = 10000
@@ -89,6 +89,25 @@ def feature_map(tall: DataFrame, names: list[str], key: str = "subject_id") -> D
     return per_slot.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
 
 
+def label_table(spark: SparkSession, names: list[str], labels: list[str]) -> DataFrame:
+    """Each feature's position, name and column label."""
+    return spark.createDataFrame(list(zip(range(len(names)), names, labels)), "_slot int, feature_name string, label string")
+
+
+def feature_objects(tall: DataFrame, names: list[str], labels: list[str], key: str = "subject_id") -> DataFrame:
+    """Per ``key``, a JSON object (``_object``) with the largest value of each feature it has, under the feature's label."""
+    columns = F.broadcast(label_table(tall.sparkSession, names, labels).drop("_slot"))
+    largest = tall.select(key, "feature_name", "feature_value").groupBy(key, "feature_name").agg(F.max("feature_value").cast("double").alias("_v"))
+    entries = F.collect_list(F.struct("label", "_v"))
+    return largest.join(columns, "feature_name").groupBy(key).agg(F.to_json(F.map_from_entries(entries)).alias("_object"))
+
+
+def joined_objects(first: Column, second: Column) -> Column:
+    """One JSON object with the fields of both; neither may be empty, but ``second`` may be null."""
+    both = F.concat(F.substr(first, F.lit(1), F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
+    return F.coalesce(both, first).alias("value")
+
+
 def no_entries() -> Column:
     return F.array().cast("array<struct<_slot:int,_v:double>>")
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .. import AFIB_ROOT
 from ..operators import cohort as cohort_ops
@@ -30,9 +31,8 @@ from ..tables import Tables
 MATRIX_HEAD = ["person_id", "index_date", "year_of_birth", "gender", "target_ecg_afib"]
 
 VALUES_PER_TASK = 1_000_000
-WIDE_WRITE = {"parquet.enable.dictionary": "false"}
-"""Writer options for the wide matrices: their mostly-null feature columns gain nothing from
-per-column dictionaries, and building thousands of them dominates the write."""
+VALUES_PER_FILE = 4_000_000
+"""Persons times columns, most of them null, that one file of the stored matrix stands for."""
 
 
 class OmopCohort:
@@ -114,11 +114,20 @@ class OmopCohort:
         )
 
     def stage_matrix(self, max_columns: int | None = None) -> DataFrame:
-        """The wide matrix with one column per feature name found in the tall table."""
-        tall = self.tall_features()
+        """The wide matrix with one column per feature name found in the tall table.
+
+        It is stored as one JSON object per person, which names only the columns in which that person has a value. So
+        writing it takes as long as there are values, not persons times columns.
+        """
+        tall, head, ws = self.tall_features(), self.matrix_head(), self._workspace()
         names = pivot_ops.discover_feature_names(tall, max_columns)
-        matrix = self._assemble(tall, names, pivot_ops.column_labels(names))
-        return self._workspace().write(matrix, "omop_feature_matrix", WIDE_WRITE)
+        labels = pivot_ops.column_labels(names)
+        ws.write(pivot_ops.label_table(ws.spark, names, labels), "omop_feature_matrix_columns")
+        files = 1 + head.count() * (len(names) + len(MATRIX_HEAD)) // VALUES_PER_FILE
+        objects = pivot_ops.feature_objects(tall, names, labels).withColumnRenamed("subject_id", "person_id")
+        rows = head.join(objects, "person_id", "left").repartition(files, "person_id")
+        ws.write_lines(rows.select(pivot_ops.joined_objects(F.to_json(F.struct(*MATRIX_HEAD)), F.col("_object"))), "omop_feature_matrix")
+        return self.matrix()
 
     def stage_selected_matrix(
         self, names: list[str] | None = None, k: int = 100, max_columns: int = pivot_ops.DEFAULT_MAX_COLUMNS
@@ -138,8 +147,8 @@ class OmopCohort:
         """The five head columns, then one column per feature, for every person of the head.
 
         The narrow rows (head plus one feature map per person) are spread over
-        enough tasks that each makes about ``VALUES_PER_TASK`` values: writing
-        thousands of columns is CPU-bound per column, and adaptive execution
+        enough tasks that each makes about ``VALUES_PER_TASK`` values: filling
+        many columns is CPU-bound per column, and adaptive execution
         would otherwise pack the small narrow input into a single task.
         """
         per_person = pivot_ops.feature_map(tall, names).withColumnRenamed("subject_id", "person_id")
@@ -149,7 +158,11 @@ class OmopCohort:
         return pivot_ops.expand_map(spread, MATRIX_HEAD, labels)
 
     def matrix(self) -> DataFrame:
-        return self._workspace().read("omop_feature_matrix")
+        """The stored matrix, with its columns in order."""
+        ws = self._workspace()
+        labels = [r["label"] for r in ws.read("omop_feature_matrix_columns").orderBy("_slot").collect()]
+        schema = StructType([*self.matrix_head().schema.fields, *(StructField(label, DoubleType()) for label in labels)])
+        return ws.read_lines("omop_feature_matrix", schema)
 
     def run(self) -> DataFrame:
         """All stages in order; returns the stored matrix."""

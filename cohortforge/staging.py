@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .session import new_run_id, shared_folder
 
@@ -32,13 +33,23 @@ class Workspace:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, df: DataFrame, table: str, options: dict[str, str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, table: str) -> DataFrame:
         """Replace ``table`` with the rows of ``df`` and return the stored table."""
         if not self.exists(table):
             self._made.append(self.path(table))
-        df.write.mode("overwrite").options(**(options or {})).parquet(self.path(table))
+        df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def write_lines(self, lines: DataFrame, table: str) -> None:
+        """Replace ``table`` with rows that are given as JSON objects, for tables with far more columns than values in a row."""
+        if not self.exists(table):
+            self._made.append(self.path(table))
+        lines.write.mode("overwrite").text(self.path(table))
+
+    def read_lines(self, table: str, schema: StructType) -> DataFrame:
+        """A table written by :meth:`write_lines`; columns that an object doesn't name are null."""
+        return self.spark.read.schema(schema).json(self.path(table), mode="FAILFAST")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 

@@ -1,12 +1,17 @@
 """Matrices of many columns, labs without values, and files with repeated headers. All rows here are made up for the test."""
 
+import json
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.operators import pivot
 from cohortforge.plans import models
+from cohortforge.plans.omop import OmopCohort
 from cohortforge.schemas import VOCABULARY
 from cohortforge.sources.delimited import MalformedInputError, load_lenient, load_strict
+from cohortforge.staging import Workspace
 
 WIDTH = 12_000
 
@@ -38,6 +43,29 @@ def test_risk_model_trains_on_more_than_ten_thousand_features(spark, wide_tall):
     assert models.risk_model_scores(vectors).count() == 40
 
 
+def test_stored_matrix_takes_room_for_values_only_and_keeps_them_exactly(spark, wide_tall):
+    odd = {"a.b`c": 0.1, 'quo"te\\ \t\r\n': -1e-320, "Case": math.inf, "case": -0.0, "é, {}": 1 / 3, "none": None, "nan": math.nan}
+    tall = wide_tall.unionByName(spark.createDataFrame([(1, name, v) for name, v in odd.items()] + [(1, "a.b`c", -5.0)], "subject_id bigint, feature_name string, feature_value double"))
+    ws = Workspace.fresh(spark, "wide-matrix")
+    people = spark.createDataFrame([(i, 1950 + i, 8532) for i in range(6)], "person_id bigint, year_of_birth int, gender_concept_id bigint")
+    concept = spark.createDataFrame([(8532, 'FE"MALE\n', None)], "concept_id bigint, concept_name string, invalid_reason string")
+    ws.write(people.selectExpr("person_id", "date'2020-01-01' AS index_date", "0 AS is_target"), "patient_index")
+    ws.write(people.selectExpr("person_id AS subject_id", "1 AS target_ecg_afib").filter("subject_id < 5"), "target_labels")
+    ws.write(tall, "tall_features")
+    matrix = OmopCohort({"person": people, "concept": concept}, ws).stage_matrix()
+    names = pivot.byte_order([*pivot.discover_feature_names(wide_tall), *odd])
+    assert matrix.columns[5:] == ["case_1" if name == "case" else name for name in names]
+
+    rows = {r.person_id: r for r in matrix.collect()}
+    assert sorted(rows) == list(range(6)) and tuple(rows[5][:5]) == (5, rows[0].index_date, 1955, 'FE"MALE\n', 0)
+    assert all(v is None for v in rows[5][5:])
+    held = {name: repr(v) for name, v in zip(names, rows[1][5:]) if v is not None}
+    assert held == {n: repr(int(n[-6:]) + 1.0) for n in names if n not in odd and int(n[-6:]) % 4 == 1} | {n: repr(v) for n, v in odd.items() if v is not None}
+
+    stored = [json.loads(r.value) for r in spark.read.text(ws.path("omop_feature_matrix")).collect()]
+    assert sum(v is not None for row in stored for v in row.values()) == 6 * 5 + WIDTH + len(odd) - 1
+
+
 def test_models_leave_out_labs_without_values(spark):
     rows = [(i, "F" if i % 3 else "M", 40 + i % 30, i % 2, None, float(i % 2 * 5 + i % 7)) for i in range(200)]
     table = spark.createDataFrame(rows, "subject_id bigint, gender string, age int, target_ecg_afib int, RDW double, MCHC double")
