@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from ..staging import Workspace
 
-NAMES_PER_TASK = 4_096
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+NAMES_CUT_PER_TASK = 8_192
+"""Names that one task cuts into pieces. That takes far longer than reading them, so their size in bytes says little."""
+
+NAMES_PER_TASK = 1_024
 CANDIDATES_PER_TASK = 65_536
 """Names and candidates that one task compares; both are held in memory, with about 150 bytes each."""
 
@@ -22,14 +26,14 @@ def name_pieces(name: Column) -> Column:
 
     Words are runs of letters and digits of any script.
     """
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(name), F.lit(f"{LETTER_OR_DIGIT}+"), F.lit(0))
     cut = lambda word: F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substr(F.concat(F.lit("  "), word, F.lit(" ")), i, F.lit(3)))
     return F.array_distinct(F.flatten(F.transform(words, cut)))
 
 
 def piece_text(name: Column) -> Column:
     """A name's pieces in order as one text, three characters each: equal for names that have the same pieces."""
-    return F.array_join(F.array_sort(name_pieces(name)), "")
+    return F.array_join(F.sort_array(name_pieces(name)), "")
 
 
 def _codes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +68,11 @@ def _best_of_block(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["pieces", "id", "similarity"])
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """The rows dealt by ``name`` to as many tasks as it takes to cut them, however few files they come from."""
+    return names.repartition(1 + names.count() // NAMES_CUT_PER_TASK, "name")
+
+
 def most_similar(names: DataFrame, candidates: DataFrame, ws: Workspace) -> DataFrame:
     """Every distinct ``name`` of ``names`` with the ``id`` of the most similar row of ``candidates`` (``id``, ``name``).
 
@@ -73,18 +82,21 @@ def most_similar(names: DataFrame, candidates: DataFrame, ws: Workspace) -> Data
     The result is exact. Names with the same pieces are searched once, and not at all if a candidate has just these. The others
     are compared with all candidates, a block of names with a block of candidates in each task.
     """
-    known = candidates.select(F.col("id").cast("long").alias("id"), piece_text(F.col("name")).alias("pieces")).filter("pieces != ''")
-    known = ws.write(known.groupBy("pieces").agg(F.min("id").alias("id")), "candidates")
-    asked = ws.write(names.select("name").distinct().withColumn("pieces", piece_text(F.col("name"))), "asked")
+    # Each distinct name is cut once. The test for a word is on the name, as one on its pieces would have them cut twice.
+    worded = candidates.select(F.col("id").cast("long").alias("id"), "name").filter(F.lower("name").rlike(LETTER_OR_DIGIT))
+    cut = _spread(worded).groupBy("name").agg(F.min("id").alias("id")).select("id", piece_text(F.col("name")).alias("pieces"))
+    known = ws.write(cut.groupBy("pieces").agg(F.min("id").alias("id")), "candidates")
+    asked = ws.write(_spread(names.select("name")).distinct().withColumn("pieces", piece_text(F.col("name"))), "asked")
     open_ = ws.write(asked.filter("pieces != ''").select("pieces").distinct().join(known, "pieces", "left_anti"), "searched")
 
     parts = 1 + open_.count() // NAMES_PER_TASK
     blocks = 1 + known.count() // CANDIDATES_PER_TASK
     dealt = lambda n: F.pmod(F.xxhash64("pieces"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    # A number of partitions that is given is kept: the rows are few, but their comparison is long.
-    left = open_.select("pieces", dealt(parts).alias("part"), every(blocks).alias("block")).repartition(2 * parts * blocks, "part", "block")
-    right = known.select("id", "pieces", dealt(blocks).alias("block"), every(parts).alias("part")).repartition(2 * parts * blocks, "part", "block")
+    # A number of partitions that is given is kept: the rows are few, but their comparison is long. Four for each pair of blocks
+    # keep most pairs from sharing one.
+    left = open_.select("pieces", dealt(parts).alias("part"), every(blocks).alias("block")).repartition(4 * parts * blocks, "part", "block")
+    right = known.select("id", "pieces", dealt(blocks).alias("block"), every(parts).alias("part")).repartition(4 * parts * blocks, "part", "block")
     found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInPandas(_best_of_block, "pieces string, id long, similarity double")
     best = found.groupBy("pieces").agg(F.max(F.struct("similarity", (-F.col("id")).alias("less"))).alias("best"))
     matched = best.select("pieces", (-F.col("best.less")).alias("id"), "best.similarity").unionByName(known.withColumn("similarity", F.lit(1.0)))

@@ -46,6 +46,8 @@ def events_from_extracts(t: Tables, ws: Workspace) -> dict[str, DataFrame]:
     )
     items = t["lab_concept_map"].select("itemid", "measurement_concept_id").filter(F.col("measurement_concept_id").isNotNull()).distinct()
     labs = t["labevents"].select("labevent_id", "subject_id", "itemid", F.col("charttime").cast("date").alias("measurement_date"), "valuenum")
+    # Results of items without a concept are left out before copies are looked for, which moves every row that is left.
+    labs = labs.join(items, "itemid", "left_semi")
     # Copies are alike in the patient too; with it in the key they are dropped where the patient's other events lie.
     measurements = labs.dropDuplicates(["subject_id", "labevent_id"]).join(items, "itemid").select(
         F.col("subject_id").alias("person_id"), "measurement_concept_id", "measurement_date", F.col("valuenum").alias("value_as_number")

@@ -75,6 +75,16 @@ def test_names_are_compared_in_blocks_of_bounded_size(spark, monkeypatch):
     assert {(r.name, -r.similarity, r.id) for r in found.collect()} == {(n, *best(n)) for n in names}
 
 
+def test_names_of_one_file_are_cut_by_several_tasks(spark, monkeypatch):
+    """The task that cuts a name stands here for the name's pieces."""
+    monkeypatch.setattr(similar_names, "NAMES_CUT_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(similar_names, "piece_text", lambda name: F.lpad(F.spark_partition_id().cast("string"), 3, "0"))
+    rows = spark.range(400).select("id", F.concat(F.lit("name "), "id").alias("name")).coalesce(1)
+    ws = Workspace.fresh(spark, "one-file")
+    most_similar(rows.select("name"), rows, ws)
+    assert ws.read("candidates").count() > 4 and ws.read("asked").select("pieces").distinct().count() > 4
+
+
 def test_shared_members_are_exact_for_small_groups_and_close_for_large(spark):
     ranges = {1: (0, 40_000), 2: (10_000, 60_000), 3: (39_000, 39_500), 4: (0, 900), 5: (59_999, 61_000), 6: (10_000, 60_000)}
     rows = spark.createDataFrame([(g, a, b) for g, (a, b) in ranges.items()], "group int, a int, b int")
